@@ -54,9 +54,10 @@ def to_json_text(struct: Column) -> Column:
 def json_string(text: Column | str) -> Column:
     """A string as a JSON string literal, escaped exactly as ``to_json``
     escapes it.  Null stays null."""
-    wrapped = F.to_json(F.array(as_column(text).cast("string")))
+    value = as_column(text).cast("string")
+    wrapped = F.to_json(F.array(value))
     # to_json of a one-element array is '["..."]'; keep what is inside.
-    return wrapped.substr(F.lit(2), F.length(wrapped) - 2)
+    return F.when(value.isNotNull(), wrapped.substr(F.lit(2), F.length(wrapped) - 2))
 
 
 def json_double(number: Column | str) -> Column:

@@ -183,3 +183,146 @@ SELECT *, CAST(row_number() OVER (ORDER BY
     ItemPrice NULLS FIRST, ItemQty NULLS FIRST, TotalValue NULLS FIRST) AS BIGINT) AS position
 FROM line_report_prev
 """
+
+# Topic records decoded the way the jobs decode them: a payload that is not
+# one JSON object gives nulls, a value of the wrong JSON type gives null.
+_RECORDS_AS_JSON = """
+records AS (
+    SELECT topic, "partition", "offset",
+           CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+                THEN CAST(decode(value) AS JSON) END AS j
+    FROM invoice_messages
+)"""
+
+
+def _json_text(doc: str, path: str) -> str:
+    return f"json_extract_string({doc}, '{path}')"
+
+
+def _json_double(doc: str, path: str) -> str:
+    return (
+        f"CASE WHEN json_type({doc}, '{path}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+        f"THEN CAST(json_extract({doc}, '{path}') AS DOUBLE) END"
+    )
+
+
+def _json_integer(doc: str, path: str, sql_type: str, low: int, high: int) -> str:
+    return (
+        f"CASE WHEN json_type({doc}, '{path}') IN ('BIGINT', 'UBIGINT') "
+        f"AND CAST(json_extract({doc}, '{path}') AS HUGEINT) BETWEEN {low} AND {high} "
+        f"THEN CAST(json_extract({doc}, '{path}') AS {sql_type}) END"
+    )
+
+
+_POINTS_FIELDS = f"""
+    {_json_text('j', '$.InvoiceNumber')} AS InvoiceNumber,
+    {_json_text('j', '$.CustomerCardNo')} AS CustomerCardNo,
+    {_json_double('j', '$.TotalAmount')} AS TotalAmount"""
+
+LOYALTY_POINTS_SQL = f"""
+WITH {_RECORDS_AS_JSON}
+SELECT InvoiceNumber, CustomerCardNo, TotalAmount, TotalAmount * CAST(0.2 AS DOUBLE) AS EarnedLoyaltyPoints
+FROM (SELECT {_POINTS_FIELDS} FROM records)
+"""
+
+
+def _notification_sql(include_invoice: bool) -> str:
+    members = ["'\"InvoiceNumber\":' || to_json(InvoiceNumber)"] if include_invoice else []
+    members += [
+        "'\"CustomerCardNo\":' || to_json(CustomerCardNo)",
+        "'\"TotalAmount\":' || CAST(TotalAmount AS VARCHAR)",
+        "'\"EarnedLoyaltyPoints\":' || CAST(TotalAmount * CAST(0.2 AS DOUBLE) AS VARCHAR)",
+    ]
+    return f"""
+WITH {_RECORDS_AS_JSON}
+SELECT InvoiceNumber AS key, '{{' || concat_ws(',', {', '.join(members)}) || '}}' AS value
+FROM (SELECT {_POINTS_FIELDS} FROM records)
+"""
+
+
+NOTIFICATION_RECORDS_SQL = _notification_sql(False)
+FULL_NOTIFICATION_RECORDS_SQL = _notification_sql(True)
+
+FLATTENED_TOPIC_RECORDS_SQL = f"""
+WITH {_RECORDS_AS_JSON},
+items AS (
+    SELECT j, unnest(CAST(json_extract(j, '$.InvoiceLineItems') AS JSON[])) AS it
+    FROM records
+    WHERE json_type(j, '$.InvoiceLineItems') = 'ARRAY'
+)
+SELECT {_json_text('j', '$.InvoiceNumber')} AS InvoiceNumber,
+       {_json_integer('j', '$.CreatedTime', 'BIGINT', -(2**63), 2**63 - 1)} AS CreatedTime,
+       {_json_text('j', '$.StoreID')} AS StoreID,
+       {_json_text('j', '$.PosID')} AS PosID,
+       {_json_text('j', '$.CustomerType')} AS CustomerType,
+       {_json_text('j', '$.PaymentMethod')} AS PaymentMethod,
+       {_json_text('j', '$.DeliveryType')} AS DeliveryType,
+       {_json_text('j', '$.DeliveryAddress.City')} AS City,
+       {_json_text('j', '$.DeliveryAddress.State')} AS State,
+       {_json_text('j', '$.DeliveryAddress.PinCode')} AS PinCode,
+       {_json_text('it', '$.ItemCode')} AS ItemCode,
+       {_json_text('it', '$.ItemDescription')} AS ItemDescription,
+       {_json_double('it', '$.ItemPrice')} AS ItemPrice,
+       {_json_integer('it', '$.ItemQty', 'INTEGER', -(2**31), 2**31 - 1)} AS ItemQty,
+       {_json_double('it', '$.TotalValue')} AS TotalValue
+FROM items
+"""
+
+QUARANTINED_RECORDS_SQL = """
+SELECT topic, "partition", "offset", reason, text AS value
+FROM (
+    SELECT topic, "partition", "offset", decode(value) AS text,
+           CASE WHEN value IS NULL THEN 'null_payload'
+                WHEN regexp_replace(decode(value), '\\s', '', 'g') = '' THEN 'empty_payload'
+                WHEN NOT json_valid(decode(value)) OR json_type(decode(value)) <> 'OBJECT' THEN 'not_json'
+                WHEN json_extract_string(decode(value), '$.InvoiceNumber') IS NULL THEN 'no_invoice_number'
+           END AS reason
+    FROM invoice_messages
+)
+WHERE reason IS NOT NULL
+"""
+
+INVOICE_JSON_ROUNDTRIP_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS rows_in, CAST(count(*) AS BIGINT) AS rows_out, CAST(0 AS BIGINT) AS rows_differing
+FROM invoices
+"""
+
+HEAVY_HITTER_WORDS_SQL = """
+WITH counts AS (
+    SELECT word, count(*) AS n
+    FROM (SELECT unnest(string_split(value, ' ')) AS word FROM text_lines WHERE value IS NOT NULL)
+    GROUP BY word
+)
+SELECT word, CAST(n AS BIGINT) AS count_estimate
+FROM counts
+WHERE n >= 0.001 * (SELECT sum(n) FROM counts)
+"""
+
+_SPARK_TYPE_NAME = """CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint'
+    WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' ELSE lower(data_type) END"""
+
+_REPORT_SCHEMAS = f"""
+l AS (SELECT column_name, {_SPARK_TYPE_NAME} AS t, is_nullable = 'YES' AS n
+      FROM information_schema.columns WHERE table_name = 'line_report_prev'),
+r AS (SELECT column_name, {_SPARK_TYPE_NAME} AS t, is_nullable = 'YES' AS n
+      FROM information_schema.columns WHERE table_name = 'line_report_curr'),
+cols AS (
+    SELECT coalesce(l.column_name, r.column_name) AS "column", l.t AS left_type, r.t AS right_type,
+           l.n AS left_nullable, r.n AS right_nullable,
+           coalesce(l.t = r.t AND l.n = r.n, false) AS same
+    FROM l FULL OUTER JOIN r ON l.column_name = r.column_name
+)"""
+
+LINE_REPORT_SCHEMAS_SQL = f"""
+WITH {_REPORT_SCHEMAS}
+SELECT * FROM cols
+"""
+
+LINE_REPORTS_EQUIVALENT_SQL = f"""
+WITH {_REPORT_SCHEMAS},
+s AS (SELECT bool_and(same) AS schema_equal FROM cols),
+d AS (SELECT count(*) = 0 AS no_diff FROM ({LINE_REPORT_DIFF_SQL}))
+SELECT schema_equal, CASE WHEN schema_equal THEN no_diff END AS rows_equal,
+       schema_equal AND coalesce(no_diff, false) AS equivalent
+FROM s, d
+"""
