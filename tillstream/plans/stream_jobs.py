@@ -16,8 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.validation import quarantined_records, usable_records
 from tillstream.plans.invoices import (
+    LOYALTY_RATE,
     flatten_invoice_records,
     flatten_invoices,
+    loyalty_points,
+    notification_records,
     notifications_of_records,
 )
 from tillstream.plans.words import word_count
@@ -32,6 +35,7 @@ from tillstream.streaming.queries import (
     fan_out,
     run_to_end,
     start,
+    start_snapshots,
 )
 
 
@@ -170,12 +174,43 @@ def invoice_multi_query_staged(
 
 
 def word_count_stream_job(lines: DataFrame, sink: Sink, checkpoint: str, column: str = "value") -> StreamingQuery:
-    """Running word count, re-emitted whole after each batch (complete mode);
-    counts live in the checkpoint's state store across restarts."""
+    """Running word count, re-emitted whole after each batch (complete mode)
+    to a console or memory sink; counts live in the checkpoint's state store
+    across restarts.  Both sinks gather the table on the driver, so for a
+    large vocabulary prefer ``word_count_snapshots_job``."""
     complete = Sink(sink.format, sink.path, sink.options, "complete", sink.trigger)
     return start(word_count(lines, column), "word_count", complete, checkpoint)
 
 
+def word_count_snapshots_job(
+    lines: DataFrame, folder: str, checkpoint: str, trigger: Mapping[str, object] = ASAP, column: str = "value"
+) -> StreamingQuery:
+    """Running word count whose complete table is written by the executors
+    to ``<folder>/batch_id=<id>`` after each batch."""
+    return start_snapshots(word_count(lines, column), "word_count", folder, checkpoint, trigger)
+
+
+def console_sink(rows: int = 20, truncate: bool = False, trigger: Mapping[str, object] = ASAP) -> Sink:
+    """Print each batch's first ``rows`` rows on the driver for a person to watch."""
+    return Sink("console", None, {"numRows": str(rows), "truncate": str(truncate).lower()}, trigger=dict(trigger))
+
+
+def publish_table(records: DataFrame, sink: Sink) -> None:
+    """Write a bounded table of key/value records in one run: to a topic
+    (every row again on a rerun) or appended to a file folder."""
+    writer = records.write.format(sink.format).options(**sink.options)
+    if sink.is_files:
+        writer.mode("append").save(sink.path)
+    else:
+        writer.save()
+
+
+def backfill_notifications(invoices: DataFrame, sink: Sink, rate: float = LOYALTY_RATE) -> None:
+    """Publish one three-field notification per stored invoice row, repeated
+    and corrected rows included, in one bounded run."""
+    publish_table(notification_records(loyalty_points(invoices, rate)), sink)
+
+
 def quarantine_job(
     records: DataFrame, quarantine: str, passed: Sink, checkpoint_root: str, trigger: Mapping[str, object] = EVERY_MINUTE
 ) -> dict[str, StreamingQuery]:

@@ -87,3 +87,12 @@ RECORD_SCHEMA = T.StructType(
 
 # One text line, as a line source delivers it.
 LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
+
+# A typed text line with its arrival: id (arrival order), time and text.
+TYPED_LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("value", T.StringType()),
+    ]
+)

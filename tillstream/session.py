@@ -9,6 +9,8 @@ one below it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +26,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder below the checkpoint root."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def case_sensitive(spark: SparkSession) -> Iterator[None]:
+    """Resolve column names case-sensitively inside the block, so that JSON
+    keys differing only in case stay separate fields.  A streaming query
+    keeps the setting it was started with."""
+    previous = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", previous)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstream.schemas import INVOICE_SCHEMA, LINE_SCHEMA
+from tillstream.session import case_sensitive
 
 
 def file_stream(
@@ -111,7 +112,10 @@ def infer_json_schema(spark: SparkSession, path: str, sampling_ratio: float = 1.
     results merge.  Integers infer as bigint, numbers with a fraction or
     exponent as double, mixed strings and numbers as string, and struct
     fields come out sorted by name.  If any line is not a JSON object a
-    ``_corrupt_record`` string column is added.
+    ``_corrupt_record`` string column is added.  Keys are compared
+    case-sensitively, so every spelling becomes its own field; a stream
+    read with such a schema must run while the session resolves names
+    case-sensitively (see ``case_sensitive``).
     """
-    reader = spark.read.option("samplingRatio", float(sampling_ratio))
-    return reader.json(path).schema
+    with case_sensitive(spark):
+        return spark.read.option("samplingRatio", float(sampling_ratio)).json(path).schema

@@ -8,8 +8,11 @@ from tillstream.streaming.queries import (
     Sink,
     await_any,
     fan_out,
+    latest_snapshot,
     run_to_end,
     start,
+    start_batches,
+    start_snapshots,
     stop_all,
 )
 
@@ -20,7 +23,10 @@ __all__ = [
     "Sink",
     "await_any",
     "fan_out",
+    "latest_snapshot",
     "run_to_end",
     "start",
+    "start_batches",
+    "start_snapshots",
     "stop_all",
 ]

@@ -83,19 +83,60 @@ def start(df: DataFrame, name: str, sink: Sink, checkpoint: str | None) -> Strea
 
 
 def start_batches(
-    df: DataFrame, name: str, handle: Callable[[DataFrame, int], None], checkpoint: str, trigger: Mapping[str, object] = ASAP
+    df: DataFrame,
+    name: str,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    trigger: Mapping[str, object] = ASAP,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start ``df`` with a per-batch handler ``handle(batch_df, batch_id)``.
 
     The handler should be idempotent per batch id (for example, overwrite a
     folder named by the id): after a failure the last batch is replayed.
     """
-    writer = df.writeStream.queryName(name).foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = (
+        df.writeStream.queryName(name)
+        .outputMode(output_mode)
+        .foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+    )
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
 
 
+def start_snapshots(
+    df: DataFrame,
+    name: str,
+    folder: str,
+    checkpoint: str,
+    trigger: Mapping[str, object] = ASAP,
+    output_mode: str = "complete",
+    fmt: str = "parquet",
+) -> StreamingQuery:
+    """Write each batch's result whole to ``<folder>/batch_id=<id>``.
+
+    For complete-mode aggregations, whose every batch re-emits the whole
+    table: the executors write it (nothing is gathered on the driver, unlike
+    the console and memory sinks), and a replayed batch overwrites its own
+    folder.  ``latest_snapshot`` reads the newest one.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").format(fmt).save(f"{folder}/batch_id={batch_id}")
+
+    return start_batches(df, name, write, checkpoint, trigger, output_mode)
+
+
+def latest_snapshot(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """The newest batch written by ``start_snapshots``."""
+    ids = [int(n.split("=", 1)[1]) for n in paths.list_names(spark, folder) if n.startswith("batch_id=")]
+    if not ids:
+        raise FileNotFoundError(f"no snapshot under {folder}")
+    return spark.read.format(fmt).load(f"{folder}/batch_id={max(ids)}")
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with an ``availableNow`` trigger to finish;
     re-raise its failure."""
