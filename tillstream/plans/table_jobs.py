@@ -184,17 +184,22 @@ SELECT *, CAST(row_number() OVER (ORDER BY
 FROM line_report_prev
 """
 
-# Topic records decoded the way the jobs decode them: a payload that is not
+# JSON payloads decoded the way the jobs decode them: a payload that is not
 # one JSON object gives nulls, a value of the wrong JSON type gives null.
-_RECORDS_AS_JSON = """
+def json_records_cte(source: str, text: str, keep: str) -> str:
+    """A ``records`` CTE: the ``keep`` columns of ``source`` and ``j``, the
+    payload ``text`` as JSON when it is one JSON object, else null."""
+    return f"""
 records AS (
-    SELECT topic, "partition", "offset",
-           CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
-                THEN CAST(decode(value) AS JSON) END AS j
-    FROM invoice_messages
+    SELECT {keep},
+           CASE WHEN json_valid({text}) AND json_type({text}) = 'OBJECT' THEN CAST({text} AS JSON) END AS j
+    FROM {source}
 )"""
 
 
+_TOPIC_RECORDS = json_records_cte("invoice_messages", "decode(value)", 'topic, "partition", "offset"')
+
+
 def _json_text(doc: str, path: str) -> str:
     return f"json_extract_string({doc}, '{path}')"
 
@@ -220,31 +225,42 @@ _POINTS_FIELDS = f"""
     {_json_double('j', '$.TotalAmount')} AS TotalAmount"""
 
 LOYALTY_POINTS_SQL = f"""
-WITH {_RECORDS_AS_JSON}
+WITH {_TOPIC_RECORDS}
 SELECT InvoiceNumber, CustomerCardNo, TotalAmount, TotalAmount * CAST(0.2 AS DOUBLE) AS EarnedLoyaltyPoints
 FROM (SELECT {_POINTS_FIELDS} FROM records)
 """
 
 
-def _notification_sql(include_invoice: bool) -> str:
+def notification_value_sql(include_invoice: bool) -> str:
+    """The notification JSON built from InvoiceNumber, CustomerCardNo and
+    TotalAmount columns, leaving nulls out."""
     members = ["'\"InvoiceNumber\":' || to_json(InvoiceNumber)"] if include_invoice else []
     members += [
         "'\"CustomerCardNo\":' || to_json(CustomerCardNo)",
         "'\"TotalAmount\":' || CAST(TotalAmount AS VARCHAR)",
         "'\"EarnedLoyaltyPoints\":' || CAST(TotalAmount * CAST(0.2 AS DOUBLE) AS VARCHAR)",
     ]
+    return f"'{{' || concat_ws(',', {', '.join(members)}) || '}}'"
+
+
+def notifications_sql(records_cte: str, include_invoice: bool, keep: str = "") -> str:
+    """Notifications per record of a ``records`` CTE, ``keep`` columns first."""
+    lead = f"{keep}, " if keep else ""
     return f"""
-WITH {_RECORDS_AS_JSON}
-SELECT InvoiceNumber AS key, '{{' || concat_ws(',', {', '.join(members)}) || '}}' AS value
-FROM (SELECT {_POINTS_FIELDS} FROM records)
+WITH {records_cte}
+SELECT {lead}InvoiceNumber AS key, {notification_value_sql(include_invoice)} AS value
+FROM (SELECT {lead}{_POINTS_FIELDS} FROM records)
 """
 
 
-NOTIFICATION_RECORDS_SQL = _notification_sql(False)
-FULL_NOTIFICATION_RECORDS_SQL = _notification_sql(True)
+NOTIFICATION_RECORDS_SQL = notifications_sql(_TOPIC_RECORDS, False)
+FULL_NOTIFICATION_RECORDS_SQL = notifications_sql(_TOPIC_RECORDS, True)
+
 
-FLATTENED_TOPIC_RECORDS_SQL = f"""
-WITH {_RECORDS_AS_JSON},
+def flattened_json_sql(records_cte: str) -> str:
+    """Flat line items of the invoices in a ``records`` CTE."""
+    return f"""
+WITH {records_cte},
 items AS (
     SELECT j, unnest(CAST(json_extract(j, '$.InvoiceLineItems') AS JSON[])) AS it
     FROM records
@@ -268,6 +284,9 @@ SELECT {_json_text('j', '$.InvoiceNumber')} AS InvoiceNumber,
 FROM items
 """
 
+
+FLATTENED_TOPIC_RECORDS_SQL = flattened_json_sql(_TOPIC_RECORDS)
+
 QUARANTINED_RECORDS_SQL = """
 SELECT topic, "partition", "offset", reason, text AS value
 FROM (
