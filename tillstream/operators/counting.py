@@ -11,9 +11,16 @@ from tillstream.functions.text import split_words
 from tillstream.operators._columns import as_column
 
 
-def explode_tokens(df: DataFrame, column: Column | str = "value", alias: str = "word", separator: str = " ") -> DataFrame:
-    """One row per token of each line; a null line gives no row."""
-    return df.select(F.explode(split_words(as_column(column), separator)).alias(alias))
+def explode_tokens(
+    df: DataFrame,
+    column: Column | str = "value",
+    alias: str = "word",
+    separator: str = " ",
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """One row per token of each line, ``keep`` columns repeated; a null
+    line gives no row."""
+    return df.select(*keep, F.explode(split_words(as_column(column), separator)).alias(alias))
 
 
 def group_count(df: DataFrame, keys: Sequence[str] | str, alias: str = "count") -> DataFrame:

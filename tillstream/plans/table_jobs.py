@@ -14,9 +14,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from tillstream.functions.json import payload_text
+from tillstream.functions.money import scale_amount
+from tillstream.functions.text import split_words
 from tillstream.operators.compare import frames_equivalent, schema_equivalence, sort_all_columns, table_diff
+from tillstream.operators.counting import explode_tokens, group_count
+from tillstream.operators.nested import derive_columns, drop_columns, explode_records, nested_field, project_columns
 from tillstream.operators.validation import quarantined_records
 from tillstream.plans.invoices import (
+    LOYALTY_RATE,
     decode_invoices,
     encode_invoice_records,
     flatten_invoice_records,
@@ -125,6 +133,59 @@ def resolve_dataset_links(spark: SparkSession, folder: str) -> DataFrame:
     return normalize_catalog(read_table(spark, folder, "dataset_links"))
 
 
+def notification_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored invoices projected and renamed to the notification's fields:
+    key (the invoice number), CustomerCardNo, TotalAmount."""
+    invoices = read_table(spark, folder, "invoices")
+    return project_columns(invoices, {"key": "InvoiceNumber", "CustomerCardNo": "CustomerCardNo", "TotalAmount": "TotalAmount"})
+
+
+def invoice_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice number with City, State and PinCode lifted out of the
+    delivery address; null where the invoice has no address."""
+    invoices = read_table(spark, folder, "invoices")
+    return invoices.select(
+        "InvoiceNumber", *[nested_field(f"DeliveryAddress.{f}").alias(f) for f in ("City", "State", "PinCode")]
+    )
+
+
+def invoice_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored invoice headers with EarnedLoyaltyPoints appended."""
+    invoices = read_table(spark, folder, "invoices").select("InvoiceNumber", "CustomerType", "TotalAmount")
+    return derive_columns(invoices, {"EarnedLoyaltyPoints": scale_amount("TotalAmount", LOYALTY_RATE)})
+
+
+def declared_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored invoices reduced to the sixteen declared fields."""
+    return drop_columns(read_table(spark, folder, "invoices"), "TaxableAmount")
+
+
+def invoice_line_items(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per line item: the invoice number and the item as a struct."""
+    return explode_records(read_table(spark, folder, "invoices"), "InvoiceLineItems", "LineItem", keep=["InvoiceNumber"])
+
+
+def text_line_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per token of every typed text line, with its line id."""
+    return explode_tokens(read_table(spark, folder, "text_lines"), "value", "word", keep=["line_id"])
+
+
+def text_line_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Every typed text line with the array of its tokens (null for a null line)."""
+    return read_table(spark, folder, "text_lines").select("line_id", split_words("value").alias("words"))
+
+
+def topic_payload_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every topic record's payload read as UTF-8 text."""
+    records = read_table(spark, folder, "invoice_messages")
+    return records.select("partition", "offset", payload_text("value").alias("value"))
+
+
+def invoices_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored invoice rows per store, the null store included."""
+    return group_count(read_table(spark, folder, "invoices"), "StoreID", "invoices")
+
+
 # SQL stating what some of the jobs above return, over the same tables
 # registered as views under their names (DuckDB dialect).  The tests compare
 # each job with its statement.
@@ -345,3 +406,24 @@ SELECT schema_equal, CASE WHEN schema_equal THEN no_diff END AS rows_equal,
        schema_equal AND coalesce(no_diff, false) AS equivalent
 FROM s, d
 """
+
+NOTIFICATION_HEADER_SQL = "SELECT InvoiceNumber AS key, CustomerCardNo, TotalAmount FROM invoices"
+
+INVOICE_ADDRESSES_SQL = """
+SELECT InvoiceNumber, DeliveryAddress.City AS City, DeliveryAddress.State AS State,
+       DeliveryAddress.PinCode AS PinCode
+FROM invoices
+"""
+
+INVOICE_POINTS_SQL = """
+SELECT InvoiceNumber, CustomerType, TotalAmount, TotalAmount * CAST(0.2 AS DOUBLE) AS EarnedLoyaltyPoints
+FROM invoices
+"""
+
+TEXT_LINE_TOKENS_SQL = "SELECT line_id, unnest(string_split(value, ' ')) AS word FROM text_lines WHERE value IS NOT NULL"
+
+TEXT_LINE_WORDS_SQL = "SELECT line_id, string_split(value, ' ') AS words FROM text_lines"
+
+TOPIC_PAYLOAD_TEXT_SQL = 'SELECT "partition", "offset", decode(value) AS value FROM invoice_messages'
+
+INVOICES_PER_STORE_SQL = "SELECT StoreID, CAST(count(*) AS BIGINT) AS invoices FROM invoices GROUP BY StoreID"
