@@ -53,22 +53,27 @@ def heavy_hitters(
     separator: str = " ",
     word_alias: str = "word",
     count_alias: str = "count_estimate",
+    max_summaries: int = 4096,
 ) -> DataFrame:
     """Tokens that make up at least ``share`` of all tokens, with counts.
 
     Two passes with bounded state.  First, ``freqItems`` keeps a Misra-Gries
-    summary of ``2/share`` counters per task and merges the summaries (JVM
-    side); every token at or above ``share`` of the total is among its
-    candidates, plus some false positives.  Second, the tokens are matched
-    against the candidates (a broadcast of at most ``2/share`` words) and
-    counted exactly, all other tokens collapsing into one group that yields
-    the total.  The reported counts are exact.
+    summary of ``2/share`` counters per task (JVM side); the input is
+    coalesced (no shuffle) to at most ``max_summaries`` tasks for this pass,
+    so the final merge of the summaries holds at most ``max_summaries x
+    2/share`` counters whatever the size of the input.  Every token at or
+    above ``share`` of the total is among the candidates, plus some false
+    positives.  Second, the tokens are matched against the candidates (a
+    broadcast of at most ``2/share`` words) and counted exactly, all other
+    tokens collapsing into one group that yields the total.  The reported
+    counts are exact.
     """
     if not 0 < share < 1:
         raise ValueError("share must lie between 0 and 1")
     tokens = explode_tokens(df, column, "__token", separator)
     support = share / 2
-    candidates = tokens.stat.freqItems(["__token"], support).select(
+    summarized = explode_tokens(df.coalesce(max_summaries), column, "__token", separator)
+    candidates = summarized.stat.freqItems(["__token"], support).select(
         F.explode(F.col("__token_freqItems")).alias("__token"), F.lit(True).alias("__candidate")
     )
     grouped = (
