@@ -1,6 +1,5 @@
 import pytest
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.conftest import duck_views

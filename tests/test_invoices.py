@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import duck_views
 from tests.helpers import bag

@@ -11,7 +11,7 @@ from tillstream.plans.invoices import flatten_invoice_records, notifications_of_
 from tillstream.plans.words import word_count
 from tillstream.schemas import FLAT_LINE_SCHEMA, RECORD_SCHEMA, TYPED_LINE_SCHEMA
 from tillstream.sources.files import line_stream, parquet_stream
-from tillstream.streaming.queries import AVAILABLE_NOW, Sink, latest_snapshot, run_to_end, start
+from tillstream.streaming.queries import AVAILABLE_NOW, latest_snapshot, run_to_end, start
 
 
 def land_parquet(spark, df, folder, name, mtime):
@@ -134,3 +134,37 @@ def test_backfill_appends_every_row_again(spark, tmp_path):
     back = spark.read.schema("key string, value string").json(str(tmp_path / "out")).collect()
     assert len(back) == 6
     assert sum(1 for r in back if r.key is None and r.value == "{}") == 2
+
+
+def test_distinct_word_sketch_streams_with_constant_state(spark, tmp_path):
+    from tillstream.plans.words import approx_distinct_words
+    from tillstream.streaming.queries import start_snapshots
+
+    landing = str(tmp_path / "landing")
+    values = [f"w{i} w{i % 97} the" for i in range(2000)]
+    land_parquet(spark, typed_lines(spark, 0, values[:1000]), landing, "1.parquet", 1_000_000)
+    land_parquet(spark, typed_lines(spark, 1000, values[1000:]), landing, "2.parquet", 2_000_000)
+    lines = line_stream(spark, landing, "parquet", TYPED_LINE_SCHEMA, max_files_per_trigger=1)
+    q = start_snapshots(approx_distinct_words(lines), "distinct_words", str(tmp_path / "est"), str(tmp_path / "ck"),
+                        AVAILABLE_NOW)
+    run_to_end(q)
+    streamed = latest_snapshot(spark, str(tmp_path / "est")).first()[0]
+    batch = approx_distinct_words(spark.createDataFrame([(v,) for v in values], "value string")).first()[0]
+    assert streamed == batch
+    assert abs(streamed - 2001) <= 0.03 * 2001
+
+
+def test_await_any_stops_the_others_when_one_fails(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tillstream.streaming.queries import await_any
+
+    ok = spark.readStream.format("rate").option("rowsPerSecond", 5).load()
+    bad = ok.select(F.raise_error(F.lit("made-up failure for the test")).alias("x"))
+    queries = {
+        "ok": ok.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "a")).start(),
+        "bad": bad.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "b")).start(),
+    }
+    with pytest.raises(RuntimeError, match="bad"):
+        await_any(spark, queries)
+    assert not queries["ok"].isActive

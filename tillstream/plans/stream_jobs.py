@@ -9,13 +9,14 @@ Each query has its own checkpoint; a restart continues where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.validation import quarantined_records, usable_records
 from tillstream.plans.invoices import (
+    FLAT_DECODE_SCHEMA,
     LOYALTY_RATE,
     flatten_invoice_records,
     flatten_invoices,
@@ -65,11 +66,12 @@ def flatten_invoice_files_job(
 ) -> StreamingQuery:
     """JSON-lines invoice files landing in ``landing`` to flat line items as
     JSON-lines files in ``output``; one file per micro-batch by default;
-    consumed files are deleted or archived only when asked."""
+    consumed files are deleted or archived only when asked.  Only the fields
+    of the flat line are parsed."""
     invoices = json_stream(
         spark,
         landing,
-        INVOICE_SCHEMA,
+        FLAT_DECODE_SCHEMA,
         max_files_per_trigger=max_files_per_trigger,
         clean_source=clean_source,
         archive_dir=archive_dir,

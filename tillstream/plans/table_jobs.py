@@ -14,8 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import functions as F
-
 from tillstream.functions.json import payload_text
 from tillstream.functions.money import scale_amount
 from tillstream.functions.text import split_words

@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.streaming import paths
@@ -159,7 +160,10 @@ def await_any(spark: SparkSession, queries: Mapping[str, StreamingQuery]) -> Str
         ended = [q for q in queries.values() if not q.isActive]
         if ended:
             break
-        spark.streams.awaitAnyTermination(timeout=5)
+        try:
+            spark.streams.awaitAnyTermination(timeout=5)
+        except StreamingQueryException:
+            pass  # a failed query is found inactive and reported below
         spark.streams.resetTerminated()
     failed = [q for q in ended if q.exception() is not None]
     if failed:
