@@ -165,10 +165,11 @@ def await_any(spark: SparkSession, queries: Mapping[str, StreamingQuery]) -> Str
         except StreamingQueryException:
             pass  # a failed query is found inactive and reported below
         spark.streams.resetTerminated()
-    failed = [q for q in ended if q.exception() is not None]
+    failed = [(name, q) for name, q in queries.items() if not q.isActive and q.exception() is not None]
     if failed:
         stop_all(queries)
-        raise RuntimeError(f"query {failed[0].name} failed: {failed[0].exception()}")
+        name, query = failed[0]
+        raise RuntimeError(f"query {name} failed: {query.exception()}")
     return ended[0]
 
 
