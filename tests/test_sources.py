@@ -104,3 +104,25 @@ def test_schema_inference_rules(spark, tmp_path):
     assert types["b"] == "bigint" and types["t"] == "boolean" and types["key"] == "string"
     assert types["a"] == "struct<y:string,z:double>" and types["c"] == "array<struct<q:bigint>>"
     assert "_corrupt_record" in types and "Key" in types
+
+
+def test_socket_source_is_a_line_stream_without_connecting(spark):
+    from tillstream.sources.files import socket_line_stream
+
+    df = socket_line_stream(spark, "localhost", 9999)  # not started, so nothing connects
+    assert df.isStreaming and df.columns == ["value"]
+
+
+def test_topic_source_needs_the_connector(spark):
+    from pyspark.errors import AnalysisException
+
+    from tillstream.sources.kafka import kafka_stream, kafka_table
+
+    try:
+        df = kafka_stream(spark, "broker.invalid:9092", "pos-invoices")
+    except AnalysisException as exc:
+        assert "kafka" in str(exc).lower()
+    else:
+        assert df.isStreaming and "value" in df.columns
+    with pytest.raises(Exception, match="(?i)kafka"):
+        kafka_table(spark, "broker.invalid:9092", "pos-invoices").count()
