@@ -120,12 +120,20 @@ def test_schema_equivalence_reports_both_sides(spark, sf001):
     assert rows["City"].same is True
 
 
-def test_sort_all_columns_law_with_a_hot_group(spark):
+@pytest.mark.parametrize("materialize", [True, False])
+def test_sort_all_columns_law_with_a_hot_group(spark, materialize):
     # A third of the rows are copies of one row; nulls sort first.
     rows = [("b", 1)] * 40 + [(None, 5), ("a", None), ("a", 2), ("B", 3)] * 20
     df = spark.createDataFrame(rows, "s string, n int").repartition(7)
-    out = sort_all_columns(df).orderBy("position").collect()
+    out = sort_all_columns(df, materialize=materialize).orderBy("position").collect()
     assert [r.position for r in out] == list(range(1, len(rows) + 1))
     keys = [((r.s is not None, r.s or ""), (r.n is not None, r.n or 0)) for r in out]
     assert keys == sorted(keys)
     assert bag([r[:2] for r in out]) == bag(rows)
+
+
+def test_sort_without_checkpoint_matches_sql(spark, sf001):
+    prev = spark.read.parquet(f"{sf001}/line_report_prev.parquet")
+    got = bag(sort_all_columns(prev, materialize=False).collect())
+    want = bag(duck_views(sf001).sql(table_jobs.SORTED_LINE_REPORT_SQL).fetchall())
+    assert got == want
