@@ -126,3 +126,20 @@ def test_topic_source_needs_the_connector(spark):
         assert df.isStreaming and "value" in df.columns
     with pytest.raises(Exception, match="(?i)kafka"):
         kafka_table(spark, "broker.invalid:9092", "pos-invoices").count()
+
+
+def test_schema_reports(spark):
+    from pyspark.sql import types as T
+
+    from tillstream.operators.schema_paths import compare_leaf_types, schema_paths_table
+
+    found = T.StructType([T.StructField("a", T.LongType()), T.StructField("s", T.StructType([T.StructField("x", T.StringType())])),
+                          T.StructField("l", T.ArrayType(T.StructType([T.StructField("q", T.DoubleType())]))),
+                          T.StructField("extra", T.StringType())])
+    declared = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("s", T.StructType([T.StructField("x", T.StringType())])),
+                             T.StructField("l", T.ArrayType(T.StructType([T.StructField("q", T.DoubleType())])))])
+    paths = {r.field: r.type for r in schema_paths_table(spark, found).collect()}
+    assert paths["l.element.q"] == "double" and paths["s"] == "struct<x:string>" and paths["l"].startswith("array<")
+    rows = {r.field: (r.inferred_type, r.declared_type, r.same) for r in compare_leaf_types(spark, found, declared).collect()}
+    assert rows == {"a": ("bigint", "int", False), "s.x": ("string", "string", True),
+                    "l.element.q": ("double", "double", True), "extra": ("string", None, False)}

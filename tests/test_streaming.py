@@ -168,3 +168,27 @@ def test_await_any_stops_the_others_when_one_fails(spark, tmp_path):
     with pytest.raises(RuntimeError, match="bad"):
         await_any(spark, queries)
     assert not queries["ok"].isActive
+
+
+def test_file_batches_audit_admits_one_file_per_batch(spark, tmp_path):
+    from tillstream.schemas import INVOICE_SCHEMA
+    from tillstream.sources.files import json_stream
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for k, name in enumerate(["c.json", "a.json", "b.json"]):
+        path = landing / name
+        path.write_text('{"InvoiceNumber":"1"}\n' * (k + 1) + "\n")
+        os.utime(path, (1_000_000 + k, 1_000_000 + k))
+    stream = json_stream(spark, str(landing), INVOICE_SCHEMA, max_files_per_trigger=1)
+    run_to_end(jobs.file_batches_job(stream, str(tmp_path / "batches"), str(tmp_path / "ck"), AVAILABLE_NOW))
+    got = sorted((r.batch_id, r.file_name, r["count"]) for r in spark.read.parquet(str(tmp_path / "batches")).collect())
+    assert got == [(0, "c.json", 1), (1, "a.json", 2), (2, "b.json", 3)]
+
+
+def test_lines_per_record(spark):
+    notes = spark.createDataFrame([("t", 0, 1, "A", "{}"), ("t", 0, 2, None, "{}")],
+                                  "topic string, partition int, offset bigint, key string, value string")
+    flat = spark.createDataFrame([("t", 0, 1, "x"), ("t", 0, 1, "y")], "topic string, partition int, offset bigint, ItemCode string")
+    rows = {r.offset: r.flat_lines for r in jobs.lines_per_record(notes, flat, ("topic", "partition", "offset")).collect()}
+    assert rows == {1: 2, 2: 0}

@@ -50,3 +50,21 @@ def narrow_schema(schema: T.StructType, paths: Iterable[str]) -> T.StructType:
         else:
             fields.append(f)
     return T.StructType(fields)
+
+
+def schema_paths_table(spark, schema: T.StructType) -> "DataFrame":
+    """One row per field path of ``schema`` (containers included): field,
+    type (the Spark type name, nested types in full)."""
+    rows = [(path, dt.simpleString()) for path, dt in field_paths(schema)]
+    return spark.createDataFrame(rows, "field string, type string")
+
+
+def compare_leaf_types(spark, found: T.StructType, declared: T.StructType) -> "DataFrame":
+    """One row per leaf path in either schema, compared case-sensitively:
+    field, inferred_type, declared_type (null where absent) and same (both
+    present and equal).  Declared paths come first, in declared order."""
+    seen = {p: t.simpleString() for p, t in field_paths(found, leaves_only=True)}
+    wanted = {p: t.simpleString() for p, t in field_paths(declared, leaves_only=True)}
+    names = list(wanted) + [p for p in seen if p not in wanted]
+    rows = [(p, seen.get(p), wanted.get(p), p in seen and seen.get(p) == wanted.get(p)) for p in names]
+    return spark.createDataFrame(rows, "field string, inferred_type string, declared_type string, same boolean")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.validation import quarantined_records, usable_records
@@ -36,6 +37,7 @@ from tillstream.streaming.queries import (
     fan_out,
     run_to_end,
     start,
+    start_batches,
     start_snapshots,
 )
 
@@ -137,6 +139,32 @@ def invoice_multi_query(
     return fan_out(records, branches, checkpoint_root)
 
 
+def lines_per_record(notifications: DataFrame, flat_lines: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Audit of the two-output job: each notification with the number of
+    flat lines written for the same record (0 when none), matched on the
+    record columns ``keys`` carried into both outputs."""
+    counts = flat_lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("flat_lines"))
+    return notifications.join(counts, list(keys), "left").select(
+        *keys, "key", "value", F.coalesce("flat_lines", F.lit(0)).cast("bigint").alias("flat_lines")
+    )
+
+
+def file_batches_job(
+    files: DataFrame, folder: str, checkpoint: str, trigger: Mapping[str, object] = EVERY_MINUTE
+) -> StreamingQuery:
+    """Audit of a file stream's admission: for each micro-batch, the rows it
+    read per input file, written to ``<folder>/batch_id=<id>`` (a replayed
+    batch overwrites its own folder).  Read back, the folder gives
+    file_name, count and batch_id."""
+    tagged = files.select(F.col("_metadata.file_name").alias("file_name"))
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("file_name").count().coalesce(1)
+        counts.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+
+    return start_batches(tagged, "file_batches", record, checkpoint, trigger)
+
+
 def stage_records_job(
     records: DataFrame, stage: str, checkpoint: str, trigger: Mapping[str, object] = ASAP
 ) -> StreamingQuery:
