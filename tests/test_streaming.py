@@ -192,3 +192,21 @@ def test_lines_per_record(spark):
     flat = spark.createDataFrame([("t", 0, 1, "x"), ("t", 0, 1, "y")], "topic string, partition int, offset bigint, ItemCode string")
     rows = {r.offset: r.flat_lines for r in jobs.lines_per_record(notes, flat, ("topic", "partition", "offset")).collect()}
     assert rows == {1: 2, 2: 0}
+
+
+def test_running_count_on_rocksdb_state(spark, tmp_path):
+    from tillstream.session import ROCKSDB_STATE_STORE, recommended_settings
+
+    settings = recommended_settings(total_cores=8000, input_bytes=100 * 2**40)
+    assert int(settings["spark.sql.shuffle.partitions"]) == 409600
+    assert settings["spark.sql.streaming.stateStore.providerClass"] == ROCKSDB_STATE_STORE
+    landing, root = str(tmp_path / "landing"), str(tmp_path)
+    land_parquet(spark, typed_lines(spark, 0, ["a b a", "b"]), landing, "1.parquet", 1_000_000)
+    previous = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+    try:
+        lines = line_stream(spark, landing, "parquet", TYPED_LINE_SCHEMA)
+        run_to_end(jobs.word_count_snapshots_job(lines, f"{root}/counts", f"{root}/ck", AVAILABLE_NOW))
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
+    assert {r.word: r["count"] for r in latest_snapshot(spark, f"{root}/counts").collect()} == {"a": 2, "b": 2}

@@ -39,3 +39,35 @@ def case_sensitive(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set("spark.sql.caseSensitive", previous)
+
+
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def recommended_settings(total_cores: int, input_bytes: int | None = None, large_state: bool = True) -> dict[str, str]:
+    """Session settings for running the jobs on a cluster.
+
+    Adaptive execution re-plans at run time: it coalesces small shuffle
+    partitions, splits skewed join partitions and picks broadcast joins from
+    measured sizes.  The initial shuffle partition count is sized so that a
+    partition holds about 256 MiB of input (at least three per core), and
+    file splits are 256 MiB.  With ``large_state`` the streaming state
+    store (running word counts keep one entry per distinct word) lives in
+    RocksDB off the JVM heap, with changelog checkpoints.  Pass the result
+    to ``SparkSession.builder.config(map=...)``; a stateful query keeps the
+    state store it was first started with.
+    """
+    target = 256 * 1024 * 1024
+    partitions = max(3 * total_cores, (input_bytes or 0) // target)
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
+        "spark.sql.files.maxPartitionBytes": str(target),
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    if large_state:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
+        settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+    return settings
