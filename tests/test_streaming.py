@@ -210,3 +210,15 @@ def test_running_count_on_rocksdb_state(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
     assert {r.word: r["count"] for r in latest_snapshot(spark, f"{root}/counts").collect()} == {"a": 2, "b": 2}
+
+
+def test_processing_time_trigger(spark, tmp_path):
+    land_parquet(spark, typed_lines(spark, 0, ["x", "y"]), str(tmp_path / "landing"), "1.parquet", 1_000_000)
+    lines = parquet_stream(spark, str(tmp_path / "landing"), TYPED_LINE_SCHEMA)
+    sink = jobs.parquet_files_sink(str(tmp_path / "out"), {"processingTime": "1 second"})
+    q = start(lines, "timed", sink, str(tmp_path / "ck"))
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 2

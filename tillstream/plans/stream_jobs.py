@@ -117,25 +117,38 @@ def archive_records_job(
     return start(raw, "archive_records", parquet_files_sink(output, trigger), checkpoint)
 
 
+def invoice_branches(
+    notify_sink: Sink, flat_sink: Sink, carry: tuple[str, ...] = ()
+) -> dict[str, tuple]:
+    """The two outputs of the invoice job as (transform, sink) branches,
+    named ``notifications`` and ``flat_lines``.  Each decodes only the fields
+    it needs.  ``carry`` keeps record columns in both outputs (for auditing
+    file outputs; not for topics)."""
+    return {
+        "notifications": (lambda df: notifications_of_records(df, True, carry=carry), notify_sink),
+        "flat_lines": (lambda df: flatten_invoice_records(df, carry=carry), flat_sink),
+    }
+
+
 def invoice_multi_query(
     records: DataFrame,
     notify_sink: Sink,
     flat_sink: Sink,
     checkpoint_root: str,
     carry: tuple[str, ...] = (),
+    only: tuple[str, ...] | None = None,
 ) -> dict[str, StreamingQuery]:
     """One record stream to two independent outputs: four-field loyalty
     notifications and flat line items.
 
     Two named queries, ``notifications`` and ``flat_lines``, each with its
-    own checkpoint below ``checkpoint_root``; each decodes only the fields
-    it needs, and each reads the source itself.  ``carry`` keeps record
-    columns in both outputs (for auditing file outputs; not for topics).
+    own checkpoint at ``<checkpoint_root>/<name>`` and each reading the
+    source itself, so either can stop and restart alone: pass ``only`` to
+    (re)start just the named branches.
     """
-    branches = {
-        "notifications": (lambda df: notifications_of_records(df, True, carry=carry), notify_sink),
-        "flat_lines": (lambda df: flatten_invoice_records(df, carry=carry), flat_sink),
-    }
+    branches = invoice_branches(notify_sink, flat_sink, carry)
+    if only is not None:
+        branches = {name: branches[name] for name in only}
     return fan_out(records, branches, checkpoint_root)
 
 
@@ -182,6 +195,7 @@ def invoice_multi_query_staged(
     checkpoint_root: str,
     carry: tuple[str, ...] = (),
     stage_trigger: Mapping[str, object] = ASAP,
+    only: tuple[str, ...] | None = None,
 ) -> dict[str, StreamingQuery]:
     """The two-output job reading its source once.
 
@@ -195,7 +209,7 @@ def invoice_multi_query_staged(
     staged = parquet_stream(spark, stage, RECORD_SCHEMA)
     queries = {"stage": staging}
     try:
-        queries.update(invoice_multi_query(staged, notify_sink, flat_sink, checkpoint_root, carry))
+        queries.update(invoice_multi_query(staged, notify_sink, flat_sink, checkpoint_root, carry, only))
     except Exception:
         if staging.isActive:
             staging.stop()
