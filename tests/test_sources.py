@@ -143,3 +143,13 @@ def test_schema_reports(spark):
     rows = {r.field: (r.inferred_type, r.declared_type, r.same) for r in compare_leaf_types(spark, found, declared).collect()}
     assert rows == {"a": ("bigint", "int", False), "s.x": ("string", "string", True),
                     "l.element.q": ("double", "double", True), "extra": ("string", None, False)}
+
+
+def test_catalog_stream_infers_its_schema_once(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "one.json").write_text('{"InvoiceNumber":"1","NumberOfItems":2}\n')
+    catalog = Catalog([Dataset("inv", "json", str(folder), {"maxFilesPerTrigger": "1", "cleanSource": "off"})])
+    stream = catalog.load(spark, "inv", streaming=True)
+    assert {f.name: f.dataType.simpleString() for f in stream.schema.fields} == {
+        "InvoiceNumber": "string", "NumberOfItems": "bigint"}

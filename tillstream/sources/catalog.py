@@ -14,8 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillstream.session import case_sensitive
+
 # Formats that read from a location given as an option, not a path.
 _PATHLESS = {"kafka", "socket", "rate"}
+# File-stream options that a bounded read does not take.
+_STREAM_ONLY = {"maxfilespertrigger", "maxbytespertrigger", "cleansource", "sourcearchivedir", "latestfirst",
+                "maxfileage", "filenameonly"}
 
 
 @dataclass(frozen=True)
@@ -74,14 +79,24 @@ class Catalog:
         schema: T.StructType | None = None,
         **extra_options: str,
     ) -> DataFrame:
-        """Open ``name`` as a table, or as a stream when ``streaming``."""
+        """Open ``name`` as a table, or as a stream when ``streaming``.
+
+        A file stream needs a fixed schema: the given one, else the entry's,
+        else one inferred once from the files present (a bounded read of
+        the same location), never one guessed per batch.
+        """
         entry = self.entry(name)
         reader = (spark.readStream if streaming else spark.read).format(entry.format)
         options = _dedupe_options([*entry.options.items(), *extra_options.items()])
         if options:
             reader = reader.options(**options)
-        if schema is not None or entry.schema is not None:
-            reader = reader.schema(schema if schema is not None else entry.schema)
+        fixed = schema if schema is not None else entry.schema
+        if fixed is None and streaming and entry.format not in _PATHLESS:
+            batch_options = {k: v for k, v in options.items() if k.lower() not in _STREAM_ONLY}
+            with case_sensitive(spark):
+                fixed = spark.read.format(entry.format).options(**batch_options).load(entry.path).schema
+        if fixed is not None:
+            reader = reader.schema(fixed)
         return reader.load() if entry.format in _PATHLESS else reader.load(entry.path)
 
 
