@@ -60,6 +60,17 @@ def json_string(text: Column | str) -> Column:
     return F.when(value.isNotNull(), wrapped.substr(F.lit(2), F.length(wrapped) - 2))
 
 
+def _shortest_scientific(value: Column) -> Column:
+    """``d.dddE<exp>`` with the fewest significant digits (15 to 17) that
+    read back as the same double, for magnitudes where Java's rendering may
+    print more digits than needed."""
+    candidates = [F.upper(F.regexp_replace(F.format_string(f"%.{n}e", value), r"e\+?", "E")) for n in (14, 15, 16)]
+    out = candidates[-1]
+    for text in reversed(candidates[:-1]):
+        out = F.when(text.cast("double") == value, text).otherwise(out)
+    return out
+
+
 def json_double(number: Column | str) -> Column:
     """A double as the shortest decimal that reads back as the same double,
     with at least one fractional digit and no exponent: 100.0,
@@ -67,9 +78,12 @@ def json_double(number: Column | str) -> Column:
 
     Spark renders doubles like Java's ``Double.toString``, which switches to
     an exponent below 1e-3 and from 1e7 on; those forms are rewritten here by
-    moving the decimal point, which keeps the same significant digits.
+    moving the decimal point, which keeps the same significant digits.  From
+    1e16 on, where that rendering can carry a digit too many, the digits are
+    the shortest of 15, 16 or 17 that read back exactly.
     """
-    text = as_column(number).cast("double").cast("string")
+    value = as_column(number).cast("double")
+    text = F.when(F.abs(value) >= F.lit(1e16), _shortest_scientific(value)).otherwise(value.cast("string"))
     pattern = r"^(-?)([0-9])(?:\.([0-9]*))?E(-?[0-9]+)$"
     sign = F.regexp_extract(text, pattern, 1)
     digits_raw = F.concat(F.regexp_extract(text, pattern, 2), F.regexp_extract(text, pattern, 3))
