@@ -116,7 +116,8 @@ def test_notification_leaves_out_null_card_and_escapes(spark):
     "value,text",
     [(100.0, "100.0"), (0.0, "0.0"), (674.8000000000001, "674.8000000000001"), (12345678.9, "12345678.9"),
      (1e7, "10000000.0"), (1.5e22, "15000000000000000000000.0"), (0.0001, "0.0001"), (-2.5e-5, "-0.000025"),
-     (1.2345e-3, "0.0012345"), (None, None)],
+     (1.2345e-3, "0.0012345"), (9.867420672233277e16, "98674206722332770.0"), (-1e300, "-1" + "0" * 300 + ".0"),
+     (None, None)],
 )
 def test_json_double_is_plain_and_round_trips(spark, value, text):
     got = spark.createDataFrame([(value,)], "d double").select(json_double("d")).first()[0]
