@@ -222,3 +222,19 @@ def test_processing_time_trigger(spark, tmp_path):
     finally:
         q.stop()
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2
+
+
+def test_memory_sink_complete_mode_survives_restart(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    land_parquet(spark, typed_lines(spark, 0, ["a b", "a"]), landing, "1.parquet", 1_000_000)
+
+    def run():
+        lines = line_stream(spark, landing, "parquet", TYPED_LINE_SCHEMA, max_files_per_trigger=1)
+        sink = jobs.Sink("memory", trigger=dict(AVAILABLE_NOW))
+        return jobs.word_count_stream_job(lines, sink, str(tmp_path / "ck"))
+
+    run_to_end(run())
+    land_parquet(spark, typed_lines(spark, 5, ["b c"]), landing, "2.parquet", 2_000_000)
+    run_to_end(run())
+    got = {r.word: r["count"] for r in spark.sql("SELECT * FROM word_count").collect()}
+    assert got == {"a": 2, "b": 2, "c": 1}

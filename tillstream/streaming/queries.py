@@ -11,8 +11,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.streaming import paths
@@ -32,8 +32,8 @@ class Sink:
     """Where and how a query writes.
 
     ``format`` is a Spark sink: json, parquet, csv, text, orc (files, with
-    ``path``), kafka (``options`` hold the servers and topic), console or
-    memory (``query_name`` names the in-memory table).
+    ``path``), kafka (``options`` hold the servers and topic), console, or
+    memory (the query's name names the in-memory table).
     """
 
     format: str
