@@ -105,7 +105,7 @@ def test_multi_query_branches(spark, tmp_path, staged):
 
 def test_quarantine_job_routes_records(spark, tmp_path):
     root = str(tmp_path)
-    payloads = [invoice_json("1", 1), None, "", "[]", '{"invoiceNumber":"x"}']
+    payloads = [invoice_json("1", 1), None, "", "[]", '{"invoiceNumber":"x"}', "\n\t" + invoice_json("2", 0)]
     land_parquet(spark, record_rows(spark, payloads), f"{root}/landing", "1.parquet", 1_000_000)
     records = parquet_stream(spark, f"{root}/landing", RECORD_SCHEMA)
     queries = jobs.quarantine_job(records, f"{root}/bad", jobs.parquet_files_sink(f"{root}/good", AVAILABLE_NOW),
@@ -114,7 +114,7 @@ def test_quarantine_job_routes_records(spark, tmp_path):
         run_to_end(q)
     bad = {r.offset: r.reason for r in spark.read.parquet(f"{root}/bad").collect()}
     assert bad == {1: "null_payload", 2: "empty_payload", 3: "not_json", 4: "no_invoice_number"}
-    assert [r.offset for r in spark.read.parquet(f"{root}/good").collect()] == [0]
+    assert sorted(r.offset for r in spark.read.parquet(f"{root}/good").collect()) == [0, 5]
 
 
 def test_console_sink_runs(spark, tmp_path):

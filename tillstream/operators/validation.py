@@ -13,9 +13,7 @@ REASON_NO_ID = "no_invoice_number"
 
 # Decoding with a corrupt-record column tells malformed text apart from a
 # well-formed object whose fields are all absent or null.
-_PROBE_SCHEMA = T.StructType(
-    [T.StructField("InvoiceNumber", T.StringType()), T.StructField("__corrupt", T.StringType())]
-)
+_CORRUPT = T.StructField("__corrupt", T.StringType())
 
 
 def invalid_reason(payload: Column | str, id_field: str = "InvoiceNumber") -> Column:
@@ -28,9 +26,9 @@ def invalid_reason(payload: Column | str, id_field: str = "InvoiceNumber") -> Co
     """
     raw = F.col(payload) if isinstance(payload, str) else payload
     text = raw.cast("string")
-    schema = T.StructType([T.StructField(id_field, T.StringType()), _PROBE_SCHEMA["__corrupt"]])
-    probe = F.from_json(text, schema, {"columnNameOfCorruptRecord": "__corrupt", "mode": "PERMISSIVE"})
-    is_object = F.trim(text).startswith("{") & probe.getField("__corrupt").isNull()
+    schema = T.StructType([T.StructField(id_field, T.StringType()), _CORRUPT])
+    probe = F.from_json(text, schema, {"columnNameOfCorruptRecord": _CORRUPT.name, "mode": "PERMISSIVE"})
+    is_object = text.rlike(r"^\s*\{") & probe.getField(_CORRUPT.name).isNull()
     return (
         F.when(raw.isNull(), F.lit(REASON_NULL))
         .when(F.length(F.regexp_replace(text, r"\s", "")) == 0, F.lit(REASON_EMPTY))
