@@ -19,6 +19,7 @@ from tillstream.schemas import FLAT_LINE_COLUMNS, INVOICE_SCHEMA
 
 
 def invoice(number="A1", items=None, address=True, **fields):
+    # A made-up invoice for the tests: numbers, card, address and phone are invented.
     doc = {
         "InvoiceNumber": number,
         "CreatedTime": 1772323688467,

@@ -73,6 +73,7 @@ def record_rows(spark, payloads, partition=0, start=0):
 
 
 def invoice_json(number, n_items):
+    # A made-up invoice for the tests.
     items = [{"ItemCode": str(i), "ItemDescription": "x", "ItemPrice": 1.0, "ItemQty": 1, "TotalValue": 1.0}
              for i in range(n_items)]
     return json.dumps({"InvoiceNumber": number, "CustomerCardNo": "9", "TotalAmount": 10.0, "InvoiceLineItems": items})
