@@ -105,3 +105,9 @@ def test_heavy_hitters_on_text_lines(spark, sf001):
         exact = Counter(t for v in values if v is not None for t in v.split(" "))[word]
         assert exact >= 0.9 * 0.001 * n
         assert abs(estimate - exact) <= 0.0001 * n
+
+
+def test_twelve_token_golden(spark):
+    df = word_count(lines_df(spark, ["Spark is cool , I like Spark Streaming. I love Spark !"]))
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [("word", "string"), ("count", "bigint")]
+    assert counts(df) == {"Spark": 3, "is": 1, "cool": 1, ",": 1, "I": 2, "like": 1, "Streaming.": 1, "love": 1, "!": 1}
