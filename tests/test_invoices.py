@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import duck_views
 from tests.helpers import bag
@@ -180,3 +181,44 @@ def test_decode_keeps_every_record(spark, odd):
     assert df.count() == spark.read.parquet(f"{odd}/invoice_messages.parquet").count()
     assert df.columns[:2] == ["partition", "offset"]
     assert df.schema["InvoiceLineItems"].dataType == INVOICE_SCHEMA["InvoiceLineItems"].dataType
+
+
+def _typed(doc, path, kind):
+    if kind == "text":
+        return f"json_extract_string({doc}, '{path}')"
+    if kind == "double":
+        return (f"CASE WHEN json_type({doc}, '{path}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+                f"THEN CAST(json_extract({doc}, '{path}') AS DOUBLE) END")
+    low, high, sql_type = {"int": (-(2**31), 2**31 - 1, "INTEGER"), "bigint": (-(2**63), 2**63 - 1, "BIGINT")}[kind]
+    return (f"CASE WHEN json_type({doc}, '{path}') IN ('BIGINT', 'UBIGINT') AND "
+            f"CAST(json_extract({doc}, '{path}') AS HUGEINT) BETWEEN {low} AND {high} "
+            f"THEN CAST(json_extract({doc}, '{path}') AS {sql_type}) END")
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_decoded_header_fields_match_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    fields = [("CreatedTime", "bigint"), ("CashierID", "text"), ("NumberOfItems", "int"), ("CGST", "double"),
+              ("SGST", "double"), ("CESS", "double"), ("DeliveryAddress.AddressLine", "text"),
+              ("DeliveryAddress.ContactNumber", "text")]
+    cte = table_jobs.json_records_cte("invoice_messages", "decode(value)", '"partition", "offset"')
+    select = ", ".join(f"{_typed('j', '$.' + f, k)} AS f{i}" for i, (f, k) in enumerate(fields))
+    want = bag(duck_views(path).sql(f'WITH {cte} SELECT "partition", "offset", {select} FROM records').fetchall())
+    decoded = table_jobs.decode_topic_records(spark, path)
+    cols = [F.col(f.split(".")[0]).getField(f.split(".")[1]) if "." in f else F.col(f) for f, _ in fields]
+    got = bag(decoded.select("partition", "offset", *cols).collect())
+    assert got == want
+
+
+def test_truncated_text_decodes_to_all_nulls(spark):
+    # Made-up payloads cut off inside the item array and inside a later item.
+    whole = json.dumps(invoice("T", [
+        {"ItemCode": "1", "ItemDescription": "a", "ItemPrice": 2.0, "ItemQty": 1, "TotalValue": 2.0},
+        {"ItemCode": "2", "ItemDescription": "b", "ItemPrice": 3.0, "ItemQty": 2, "TotalValue": 6.0},
+    ]))
+    cut_first = whole[: whole.index('"ItemQty"') + len('"ItemQty":')]
+    cut_second = whole[: whole.rindex('"TotalValue"')]
+    rows = decode_invoices(records(spark, [cut_first, cut_second, whole]), keep=("offset",)).orderBy("offset").collect()
+    assert all(v is None for v in list(rows[0].asDict().values())[1:])
+    assert all(v is None for v in list(rows[1].asDict().values())[1:])
+    assert rows[2].InvoiceNumber == "T" and len(rows[2].InvoiceLineItems) == 2

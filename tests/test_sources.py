@@ -153,3 +153,21 @@ def test_catalog_stream_infers_its_schema_once(spark, tmp_path):
     stream = catalog.load(spark, "inv", streaming=True)
     assert {f.name: f.dataType.simpleString() for f in stream.schema.fields} == {
         "InvoiceNumber": "string", "NumberOfItems": "bigint"}
+
+
+def test_json_lines_stream_checks_each_line(spark, tmp_path):
+    from tillstream.sources.files import json_lines_stream
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Made-up lines: CRLF, a blank line, a line cut off inside an item, junk.
+    write_lines(landing / "a.json", [
+        '{"InvoiceNumber":"1","NumberOfItems":"two"}\r\n', " \r\n",
+        '{"InvoiceNumber":"2","CashierID":"OAS1","InvoiceLineItems":[{"ItemCode":"9","ItemQty":\n', "junk\n",
+    ], 1_000_000)
+    stream = json_lines_stream(spark, str(landing), INVOICE_SCHEMA, with_file_name=True)
+    q = start(stream, "lines", Sink("parquet", str(tmp_path / "out"), trigger=dict(AVAILABLE_NOW)), str(tmp_path / "ck"))
+    run_to_end(q)
+    rows = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert len(rows) == 3 and all(r.file_name == "a.json" for r in rows)
+    assert sorted((r.InvoiceNumber or "-", r.CashierID or "-") for r in rows) == [("-", "-"), ("-", "-"), ("1", "-")]

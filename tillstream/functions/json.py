@@ -22,13 +22,31 @@ def payload_text(payload: Column | str) -> Column:
     return as_column(payload).cast("string")
 
 
-def decode_json(text: Column | str, schema: T.StructType | str, **options: str) -> Column:
-    """Parse JSON text into ``schema``, permissively.
+# A schema of nothing but the corrupt-record column: parsing with it checks
+# that a text is well-formed JSON without converting any field.
+_SYNTAX_PROBE = T.StructType([T.StructField("__malformed", T.StringType())])
+
+
+def is_json_object(text: Column | str) -> Column:
+    """True when the text is one well-formed JSON object (leading white
+    space allowed), false otherwise, null for null text."""
+    value = as_column(text).cast("string")
+    probe = F.from_json(value, _SYNTAX_PROBE, {"columnNameOfCorruptRecord": "__malformed", "mode": "PERMISSIVE"})
+    return value.rlike(r"^\s*\{") & probe.getField("__malformed").isNull()
+
 
-    A null, empty or blank text gives a null struct; malformed text gives a
-    struct of nulls.  Selecting fields of either yields nulls.
+def decode_json(text: Column | str, schema: T.StructType | str, **options: str) -> Column:
+    """Parse JSON text into ``schema``, permissively, field by field.
+
+    A value of the wrong JSON type is null while its siblings survive;
+    unknown keys are ignored; keys are case-sensitive.  Text that is not one
+    well-formed JSON object (null, empty, blank, truncated, junk, an array,
+    a bare value) gives a null struct, whose fields all read as null: Spark
+    on its own keeps the fields it parsed before a break in some truncated
+    texts, so the syntax is checked first.
     """
-    return F.from_json(as_column(text), schema, options or None)
+    value = as_column(text)
+    return F.when(is_json_object(value), F.from_json(value, schema, options or None))
 
 
 def struct_named(fields: Mapping[str, Column | str]) -> Column:

@@ -6,16 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillstream.functions.json import is_json_object
+
 REASON_NULL = "null_payload"
 REASON_EMPTY = "empty_payload"
 REASON_NOT_JSON = "not_json"
 REASON_NO_ID = "no_invoice_number"
 
-# Decoding with a corrupt-record column tells malformed text apart from a
-# well-formed object whose fields are all absent or null.
-_CORRUPT = T.StructField("__corrupt", T.StringType())
-
-
 def invalid_reason(payload: Column | str, id_field: str = "InvoiceNumber") -> Column:
     """Why a payload is not a usable invoice, or null when it is.
 
@@ -26,14 +23,12 @@ def invalid_reason(payload: Column | str, id_field: str = "InvoiceNumber") -> Co
     """
     raw = F.col(payload) if isinstance(payload, str) else payload
     text = raw.cast("string")
-    schema = T.StructType([T.StructField(id_field, T.StringType()), _CORRUPT])
-    probe = F.from_json(text, schema, {"columnNameOfCorruptRecord": _CORRUPT.name, "mode": "PERMISSIVE"})
-    is_object = text.rlike(r"^\s*\{") & probe.getField(_CORRUPT.name).isNull()
+    identifier = F.from_json(text, T.StructType([T.StructField(id_field, T.StringType())])).getField(id_field)
     return (
         F.when(raw.isNull(), F.lit(REASON_NULL))
         .when(F.length(F.regexp_replace(text, r"\s", "")) == 0, F.lit(REASON_EMPTY))
-        .when(~F.is_valid_utf8(text) | ~F.coalesce(is_object, F.lit(False)), F.lit(REASON_NOT_JSON))
-        .when(probe.getField(id_field).isNull(), F.lit(REASON_NO_ID))
+        .when(~F.is_valid_utf8(text) | ~F.coalesce(is_json_object(text), F.lit(False)), F.lit(REASON_NOT_JSON))
+        .when(identifier.isNull(), F.lit(REASON_NO_ID))
     )
 
 

@@ -27,7 +27,7 @@ from tillstream.plans.invoices import (
 )
 from tillstream.plans.words import word_count
 from tillstream.schemas import INVOICE_SCHEMA, RECORD_SCHEMA
-from tillstream.sources.files import json_stream, parquet_stream
+from tillstream.sources.files import json_lines_stream, parquet_stream
 from tillstream.sources.kafka import kafka_options
 from tillstream.streaming.queries import (
     ASAP,
@@ -70,7 +70,7 @@ def flatten_invoice_files_job(
     JSON-lines files in ``output``; one file per micro-batch by default;
     consumed files are deleted or archived only when asked.  Only the fields
     of the flat line are parsed."""
-    invoices = json_stream(
+    invoices = json_lines_stream(
         spark,
         landing,
         FLAT_DECODE_SCHEMA,
@@ -168,8 +168,12 @@ def file_batches_job(
     """Audit of a file stream's admission: for each micro-batch, the rows it
     read per input file, written to ``<folder>/batch_id=<id>`` (a replayed
     batch overwrites its own folder).  Read back, the folder gives
-    file_name, count and batch_id."""
-    tagged = files.select(F.col("_metadata.file_name").alias("file_name"))
+    file_name, count and batch_id.  The stream's ``file_name`` column is
+    used when it has one, else the file source's metadata."""
+    if "file_name" in files.columns:
+        tagged = files.select("file_name")
+    else:
+        tagged = files.select(F.col("_metadata.file_name").alias("file_name"))
 
     def record(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("file_name").count().coalesce(1)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillstream.functions.json import decode_json
 from tillstream.schemas import INVOICE_SCHEMA, LINE_SCHEMA
 from tillstream.session import case_sensitive
 
@@ -65,6 +66,32 @@ def json_stream(spark: SparkSession, path: str, schema: T.StructType = INVOICE_S
     return file_stream(spark, "json", path, schema, **kwargs)
 
 
+def json_lines_stream(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType = INVOICE_SCHEMA,
+    with_file_name: bool = False,
+    **kwargs,
+) -> DataFrame:
+    """JSON-lines files decoded line by line with ``schema``.
+
+    Lines are read as text (cut at line feeds only, so a carriage return
+    before one is JSON white space); blank lines give no row; a line that
+    is not one well-formed JSON object gives a row of nulls; a mistyped
+    field is null while its siblings survive; unknown keys are ignored.
+    ``with_file_name`` adds the name of the file each row came from, as
+    ``file_name`` in front.
+    """
+    options = {"lineSep": "\n", **kwargs.pop("options", {})}
+    lines = file_stream(spark, "text", path, LINE_SCHEMA, options=options, **kwargs)
+    if with_file_name:
+        lines = lines.select(F.col("_metadata.file_name").alias("file_name"), "value")
+    lines = lines.filter(F.regexp_replace("value", r"\s", "") != "")
+    keep = ["file_name"] if with_file_name else []
+    decoded = lines.select(*keep, decode_json("value", schema).alias("__row"))
+    return decoded.select(*keep, *[F.col("__row").getField(f).alias(f) for f in schema.fieldNames()])
+
+
 def csv_stream(spark: SparkSession, path: str, columns: list[str], **kwargs) -> DataFrame:
     """CSV files with a header row, every column read as a string.
 
