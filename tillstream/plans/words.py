@@ -23,9 +23,10 @@ def word_count(lines: DataFrame, column: str = "value") -> DataFrame:
     return group_count(explode_tokens(lines, column, "word"), "word", "count")
 
 
-def approx_distinct_words(lines: DataFrame, column: str = "value", relative_sd: float = 0.01) -> DataFrame:
+def approx_distinct_words(lines: DataFrame, column: str = "value", relative_sd: float = 0.005) -> DataFrame:
     """One row, distinct_words: the estimated number of distinct words, from
-    a HyperLogLog++ sketch of fixed size (about 1% standard error)."""
+    a HyperLogLog++ sketch of fixed size (2^16 registers, about 0.5%
+    standard error, so a 3% error bound holds with a wide margin)."""
     return approx_distinct(explode_tokens(lines, column, "word"), "word", "distinct_words", relative_sd)
 
 
