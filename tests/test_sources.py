@@ -171,3 +171,12 @@ def test_json_lines_stream_checks_each_line(spark, tmp_path):
     rows = spark.read.parquet(str(tmp_path / "out")).collect()
     assert len(rows) == 3 and all(r.file_name == "a.json" for r in rows)
     assert sorted((r.InvoiceNumber or "-", r.CashierID or "-") for r in rows) == [("-", "-"), ("-", "-"), ("1", "-")]
+
+
+def test_catalog_resolves_sinks(spark, sf001, tmp_path):
+    catalog = Catalog.from_links(spark.read.parquet(f"{sf001}/dataset_links.parquet"))
+    files = catalog.sink("flat_invoice_lines")
+    assert (files.format, files.path, files.is_files) == ("json", "/warehouse/pos/flat-lines", True)
+    topic = catalog.sink("loyalty_notifications_topic", trigger=dict(AVAILABLE_NOW))
+    assert topic.format == "kafka" and topic.path is None and topic.options["topic"] == "loyalty-notifications"
+    assert topic.trigger == {"availableNow": True}

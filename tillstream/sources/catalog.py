@@ -100,6 +100,16 @@ class Catalog:
         return reader.load() if entry.format in _PATHLESS else reader.load(entry.path)
 
 
+    def sink(self, name: str, trigger: Mapping[str, object] | None = None, output_mode: str = "append"):
+        """The entry as a streaming sink: a folder for file formats, the
+        entry's options (servers, topic) for a topic."""
+        from tillstream.streaming.queries import Sink
+
+        entry = self.entry(name)
+        path = None if entry.format in _PATHLESS else entry.path
+        return Sink(entry.format, path, dict(entry.options), output_mode, dict(trigger or {}))
+
+
 def normalize_catalog(links: DataFrame) -> DataFrame:
     """The links table resolved as the catalog reads it: format lower-cased
     and trimmed; options as a map in which a key repeated in one entry keeps
