@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstream.session import case_sensitive
+from tillstream.streaming.queries import Sink
 
 # Formats that read from a location given as an option, not a path.
 _PATHLESS = {"kafka", "socket", "rate"}
@@ -100,11 +101,9 @@ class Catalog:
         return reader.load() if entry.format in _PATHLESS else reader.load(entry.path)
 
 
-    def sink(self, name: str, trigger: Mapping[str, object] | None = None, output_mode: str = "append"):
+    def sink(self, name: str, trigger: Mapping[str, object] | None = None, output_mode: str = "append") -> Sink:
         """The entry as a streaming sink: a folder for file formats, the
         entry's options (servers, topic) for a topic."""
-        from tillstream.streaming.queries import Sink
-
         entry = self.entry(name)
         path = None if entry.format in _PATHLESS else entry.path
         return Sink(entry.format, path, dict(entry.options), output_mode, dict(trigger or {}))
