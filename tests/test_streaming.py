@@ -239,3 +239,20 @@ def test_memory_sink_complete_mode_survives_restart(spark, tmp_path):
     run_to_end(run())
     got = {r.word: r["count"] for r in spark.sql("SELECT * FROM word_count").collect()}
     assert got == {"a": 2, "b": 2, "c": 1}
+
+
+def test_staged_multi_query_runs_continuously(spark, tmp_path):
+    root = str(tmp_path)
+    land_parquet(spark, record_rows(spark, [invoice_json("1", 2), "junk"]), f"{root}/landing", "1.parquet", 1_000_000)
+    records = parquet_stream(spark, f"{root}/landing", RECORD_SCHEMA)
+    notify = jobs.json_files_sink(f"{root}/notes", {})
+    flat = jobs.json_files_sink(f"{root}/flat", {})
+    queries = jobs.invoice_multi_query_staged(spark, records, f"{root}/stage", notify, flat, f"{root}/ck")
+    try:
+        for name in ("stage", "notifications", "flat_lines"):
+            queries[name].processAllAvailable()
+    finally:
+        for q in queries.values():
+            q.stop()
+    assert spark.read.schema("key string, value string").json(f"{root}/notes").count() == 2
+    assert spark.read.schema(FLAT_LINE_SCHEMA).json(f"{root}/flat").count() == 2

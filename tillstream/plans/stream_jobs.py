@@ -9,6 +9,7 @@ Each query has its own checkpoint; a restart continues where it stopped.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from tillstream.plans.words import word_count
 from tillstream.schemas import INVOICE_SCHEMA, RECORD_SCHEMA
 from tillstream.sources.files import json_lines_stream, parquet_stream
 from tillstream.sources.kafka import kafka_options
+from tillstream.streaming import paths
 from tillstream.streaming.queries import (
     ASAP,
     AVAILABLE_NOW,
@@ -190,6 +192,18 @@ def stage_records_job(
     return start(raw, "stage_records", parquet_files_sink(stage, trigger), checkpoint)
 
 
+def _wait_for_commit_log(spark: SparkSession, query: StreamingQuery, folder: str, timeout_s: float = 300) -> None:
+    """Block until the file sink writing ``folder`` has created its commit
+    log, so that readers of the folder only ever see committed files."""
+    deadline = time.monotonic() + timeout_s
+    while not paths.exists(spark, f"{folder}/_spark_metadata"):
+        if not query.isActive:
+            raise RuntimeError(f"query {query.name} ended before its output was ready: {query.exception()}")
+        if time.monotonic() > deadline:
+            raise TimeoutError(f"no commit log under {folder} after {timeout_s} s")
+        time.sleep(0.2)
+
+
 def invoice_multi_query_staged(
     spark: SparkSession,
     records: DataFrame,
@@ -210,6 +224,8 @@ def invoice_multi_query_staged(
     staging = stage_records_job(records, stage, f"{checkpoint_root}/stage", stage_trigger)
     if dict(stage_trigger) == dict(AVAILABLE_NOW):
         run_to_end(staging)
+    else:
+        _wait_for_commit_log(spark, staging, stage)
     staged = parquet_stream(spark, stage, RECORD_SCHEMA)
     queries = {"stage": staging}
     try:
