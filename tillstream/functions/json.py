@@ -8,7 +8,7 @@ and key names are matched case-sensitively.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,12 +43,40 @@ def decode_json(text: Column | str, schema: T.StructType | str, **options: str)
     well-formed JSON object (null, empty, blank, truncated, junk, an array,
     a bare value) gives a null struct, whose fields all read as null: Spark
     on its own keeps the fields it parsed before a break in some truncated
-    texts, so the syntax is checked first.
+    texts, so the syntax is checked too.  ``decode_json_fields`` does the
+    same on a DataFrame with one parse for most rows.
     """
     value = as_column(text)
     return F.when(is_json_object(value), F.from_json(value, schema, options or None))
 
 
+def decode_json_fields(
+    df: DataFrame, text: Column | str, schema: T.StructType, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``keep`` columns plus one column per field of ``schema``, the text
+    decoded as ``decode_json`` does, parsing well-formed rows once.
+
+    The text is decoded with a corrupt-record column added; only the rows it
+    flags (a mistyped field, or malformed text) get the syntax check that
+    tells the two apart.  Decode, check and field selection are separate
+    projections, so nothing is parsed twice for one row.
+    """
+    flagged = T.StructType(list(schema.fields) + list(_SYNTAX_PROBE.fields))
+    opts = {"columnNameOfCorruptRecord": "__malformed", "mode": "PERMISSIVE"}
+    value = as_column(text).cast("string")
+    parsed = df.select(*keep, value.alias("__text"), F.from_json(value, flagged, opts).alias("__parsed"))
+    checked = parsed.select(
+        *keep,
+        "__parsed",
+        F.when(F.col("__parsed").getField("__malformed").isNull(), F.lit(True))
+        .otherwise(is_json_object("__text"))
+        .alias("__whole"),
+    )
+    return checked.select(
+        *keep, *[F.when(F.col("__whole"), F.col("__parsed").getField(f)).alias(f) for f in schema.fieldNames()]
+    )
+
+
 def struct_named(fields: Mapping[str, Column | str]) -> Column:
     """A struct whose fields are the given names bound to expressions, in order."""
     return F.struct(*[as_column(c).alias(name) for name, c in fields.items()])

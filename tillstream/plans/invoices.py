@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstream.functions.json import (
-    decode_json,
+    decode_json_fields,
     json_double,
     json_object,
     json_string,
@@ -49,8 +49,7 @@ def decode_invoices(
     payload gives all fields null; a mistyped field is null while its
     siblings survive; unknown keys are ignored; keys are case-sensitive.
     """
-    decoded = records.select(*keep, decode_json(payload_text(value), schema).alias("__invoice"))
-    return decoded.select(*keep, *[F.col("__invoice").getField(f).alias(f) for f in schema.fieldNames()])
+    return decode_json_fields(records, payload_text(value), schema, keep)
 
 
 def flatten_invoices(invoices: DataFrame, keep_empty: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstream.functions.json import decode_json
+from tillstream.functions.json import decode_json_fields
 from tillstream.schemas import INVOICE_SCHEMA, LINE_SCHEMA
 from tillstream.session import case_sensitive
 
@@ -88,8 +88,7 @@ def json_lines_stream(
         lines = lines.select(F.col("_metadata.file_name").alias("file_name"), "value")
     lines = lines.filter(F.regexp_replace("value", r"\s", "") != "")
     keep = ["file_name"] if with_file_name else []
-    decoded = lines.select(*keep, decode_json("value", schema).alias("__row"))
-    return decoded.select(*keep, *[F.col("__row").getField(f).alias(f) for f in schema.fieldNames()])
+    return decode_json_fields(lines, "value", schema, keep)
 
 
 def csv_stream(spark: SparkSession, path: str, columns: list[str], **kwargs) -> DataFrame:
