@@ -47,3 +47,12 @@ def test_points_read_only_the_payload(spark, sf001):
 def test_word_count_aggregates_before_the_shuffle(spark, sf001):
     text = plan(table_jobs.count_words(spark, sf001))
     assert text.count("HashAggregate") >= 2
+
+
+def test_each_payload_is_parsed_at_most_twice(spark, sf001):
+    # One decode, plus the syntax check that runs only for flagged rows;
+    # no filter or projection may repeat the decode.
+    for job in ("flatten_topic_records", "decode_topic_records", "notifications_of_topic"):
+        df = getattr(table_jobs, job)(spark, sf001)
+        text = df._jdf.queryExecution().optimizedPlan().toString()
+        assert text.count("from_json(") <= 2, job

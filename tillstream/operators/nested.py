@@ -41,16 +41,34 @@ def drop_columns(df: DataFrame, *names: str) -> DataFrame:
 
 
 def explode_records(
-    df: DataFrame, array: str, alias: str, keep: Sequence[Column | str] = (), keep_empty: bool = False
+    df: DataFrame,
+    array: str,
+    alias: str,
+    keep: Sequence[Column | str] = (),
+    keep_empty: bool = False,
+    computed_array: bool = False,
 ) -> DataFrame:
     """One row per element of ``array``, with ``keep`` repeated on each.
 
     A null or empty array gives no row, unless ``keep_empty`` is set, in which
     case it gives one row whose element is null.  A null element gives a row
     with a null element.
+
+    Set ``computed_array`` when the array comes out of an expensive
+    expression, such as a JSON decode.  For a plain ``explode`` Spark infers
+    a non-empty-array filter and pushes it below the projections, which
+    would evaluate that expression twice; instead the array is exploded with
+    an outer generator and rows without an element position dropped
+    afterwards.  For arrays read from Parquet the plain form is better: the
+    inferred filter is cheap and nested-field pruning reaches the scan.
     """
-    generator = F.explode_outer if keep_empty else F.explode
-    return df.select(*[as_column(c) for c in keep], generator(nested_field(array)).alias(alias))
+    kept = [as_column(c) for c in keep]
+    if keep_empty:
+        return df.select(*kept, F.explode_outer(nested_field(array)).alias(alias))
+    if not computed_array:
+        return df.select(*kept, F.explode(nested_field(array)).alias(alias))
+    exploded = df.select(*kept, F.posexplode_outer(nested_field(array)).alias("__position", alias))
+    return exploded.filter(F.col("__position").isNotNull()).drop("__position")
 
 
 def flatten(
@@ -59,6 +77,7 @@ def flatten(
     array: str,
     fields: Sequence[str] | None = None,
     keep_empty: bool = False,
+    computed_array: bool = False,
 ) -> DataFrame:
     """Flatten nested records to one row per array element.
 
@@ -67,6 +86,7 @@ def flatten(
     ``fields`` are the element's fields to lift (all by default).  Values are
     copied unchanged.  One select with a generator: Catalyst prunes every
     column and nested field that is not used, down to the Parquet scan.
+    ``computed_array`` is passed to ``explode_records``.
     """
     element = "__element"
     exploded = explode_records(
@@ -75,6 +95,7 @@ def flatten(
         element,
         keep=[nested_field(p).alias(p.split(".")[-1]) for p in keep],
         keep_empty=keep_empty,
+        computed_array=computed_array,
     )
     if fields is None:
         element_type = df.select(nested_field(array)).schema[0].dataType.elementType

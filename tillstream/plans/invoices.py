@@ -52,14 +52,20 @@ def decode_invoices(
     return decode_json_fields(records, payload_text(value), schema, keep)
 
 
-def flatten_invoices(invoices: DataFrame, keep_empty: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+def flatten_invoices(
+    invoices: DataFrame, keep_empty: bool = False, carry: tuple[str, ...] = (), decoded: bool = False
+) -> DataFrame:
     """Nested invoices to one row per line item: seven header columns, City,
     State and PinCode of the delivery address (null without one), then the
     five item columns.  Values are copied unchanged.  A null or empty item
     array gives no row, or with ``keep_empty`` one row with null items.
     ``carry`` columns (such as a record's topic, partition and offset) are
-    kept in front."""
-    return flatten(invoices, tuple(carry) + FLAT_KEEP, "InvoiceLineItems", FLAT_ITEM_FIELDS, keep_empty=keep_empty)
+    kept in front.  Set ``decoded`` when the invoices were just decoded from
+    JSON, so that the decode is not repeated for a pushed-down filter."""
+    return flatten(
+        invoices, tuple(carry) + FLAT_KEEP, "InvoiceLineItems", FLAT_ITEM_FIELDS,
+        keep_empty=keep_empty, computed_array=decoded,
+    )
 
 
 def flatten_invoice_records(records: DataFrame, value: str = "value", carry: tuple[str, ...] = ()) -> DataFrame:
@@ -68,7 +74,8 @@ def flatten_invoice_records(records: DataFrame, value: str = "value", carry: tup
     Only the fields the flat line needs are decoded.  Null, empty and
     malformed payloads decode to no items and so give no row.
     """
-    return flatten_invoices(decode_invoices(records, value, FLAT_DECODE_SCHEMA, keep=carry), carry=carry)
+    decoded = decode_invoices(records, value, FLAT_DECODE_SCHEMA, keep=carry)
+    return flatten_invoices(decoded, carry=carry, decoded=True)
 
 
 def loyalty_points(invoices: DataFrame, rate: float = LOYALTY_RATE, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -80,7 +80,8 @@ def flatten_invoice_files_job(
         clean_source=clean_source,
         archive_dir=archive_dir,
     )
-    return start(flatten_invoices(invoices), "flatten_invoice_files", json_files_sink(output, trigger), checkpoint)
+    flat = flatten_invoices(invoices, decoded=True)
+    return start(flat, "flatten_invoice_files", json_files_sink(output, trigger), checkpoint)
 
 
 def flatten_invoices_parquet_job(
