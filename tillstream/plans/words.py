@@ -23,10 +23,12 @@ def word_count(lines: DataFrame, column: str = "value") -> DataFrame:
     return group_count(explode_tokens(lines, column, "word"), "word", "count")
 
 
-def approx_distinct_words(lines: DataFrame, column: str = "value", relative_sd: float = 0.005) -> DataFrame:
+def approx_distinct_words(lines: DataFrame, column: str = "value", relative_sd: float = 0.007) -> DataFrame:
     """One row, distinct_words: the estimated number of distinct words, from
-    a HyperLogLog++ sketch of fixed size (2^16 registers, about 0.5%
-    standard error, so a 3% error bound holds with a wide margin)."""
+    a HyperLogLog++ sketch of fixed size (2^15 registers, about 0.7%
+    standard error, so a 3% error bound holds with a margin of over four
+    standard errors).  Each task pays a fixed cost that grows with the
+    register count, so finer sketches are slower on many small tasks."""
     return approx_distinct(explode_tokens(lines, column, "word"), "word", "distinct_words", relative_sd)
 
 
