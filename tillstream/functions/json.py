@@ -1,9 +1,11 @@
 """JSON records: decoding payloads and encoding rows.
 
-Decoding is permissive, as Spark's ``from_json`` is by default: text that is
-not a JSON object gives a row of nulls, a value of the wrong JSON type gives
-null for that field only while its siblings survive, unknown keys are ignored
-and key names are matched case-sensitively.
+Decoding is permissive field by field, as Spark's ``from_json`` is: a value
+of the wrong JSON type gives null for that field only while its siblings
+survive, unknown keys are ignored and key names are matched
+case-sensitively.  Text that is not one well-formed JSON object gives nulls
+for every field; that is checked explicitly, because Spark alone keeps the
+fields it parsed before a break in some truncated texts.
 """
 
 from __future__ import annotations
