@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import byte_bpe, sharding, simhash
+from tillstream.llm import byte_bpe, line_dedup, sharding, simhash, substring_dedup
 from tillstream.plans.table_jobs import read_table
 
 
@@ -16,6 +16,13 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the words of 20-word windows that stand earlier,
+    as counts and a digest of the kept text."""
+    kept = substring_dedup.remove_repeated_passages(read_table(spark, folder, "documents"), window=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def encode_and_decode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count, and digests of the ids and of the text decoded from them,
     for every document."""
@@ -45,3 +52,12 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=3, bits=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def remove_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that ten documents or more share, as
+    counts and a digest of the kept text."""
+    docs = read_table(spark, folder, "documents")
+    index = line_dedup.empty_index(spark, min_docs=10).add(docs)
+    kept = line_dedup.remove_common_lines(docs, index)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
