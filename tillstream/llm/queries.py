@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import byte_bpe, line_dedup, sharding, simhash, substring_dedup
+from tillstream.llm import byte_bpe, line_dedup, near_neighbours, quality, sharding, simhash, substring_dedup
 from tillstream.plans.table_jobs import read_table
 
 
@@ -61,3 +61,18 @@ def remove_common_lines(spark: SparkSession, folder: str) -> DataFrame:
     index = line_dedup.empty_index(spark, min_docs=10).add(docs)
     kept = line_dedup.remove_common_lines(docs, index)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every twentieth one."""
+    return near_neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, by a model that never saw the labels
+    of the held-out quarter."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = quality.train(docs, labels.where(~held_out))
+    scores = quality.score_documents(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.ACCEPTED).cast("int").alias("predicted"))
