@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import byte_bpe, line_dedup, near_neighbours, quality, sharding, simhash, substring_dedup
+from tillstream.llm import byte_bpe, decontamination, html_text, line_dedup, near_neighbours, quality, sharding, simhash, substring_dedup, token_counts
 from tillstream.plans.table_jobs import read_table
 
 
@@ -76,3 +76,21 @@ def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.train(docs, labels.where(~held_out))
     scores = quality.score_documents(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.ACCEPTED).cast("int").alias("predicted"))
+
+
+def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than 512
+    tokens."""
+    counts = token_counts.token_counts(read_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = html_text.extract(read_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
