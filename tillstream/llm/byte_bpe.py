@@ -24,7 +24,8 @@ from tillstream.llm.text import slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.int64(2**62)
-CACHED_PIECES = 400_000
+CACHED_PIECES = 300_000
+SLICE_BYTES = 3 << 20
 
 
 class Vocabulary:
@@ -136,7 +137,7 @@ def encode(docs: DataFrame, rank_file: str, doc_id: str = "doc_id", text: str =
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, known = _vocabulary(rank_lines.value)
         find = regex.compile(pattern).findall
-        for rows, data, offsets in slices(batches):
+        for rows, data, offsets in slices(batches, limit=SLICE_BYTES):
             raw = data.tobytes()
             split = [find(raw[a:b].decode("utf-8", "replace")) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
             new = list(set().union(*split).difference(known))

@@ -44,7 +44,7 @@ def anchors(words: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarr
         return starts[:0], words[:0], words[:0]
     run = max(1, window // 2)
     at = np.arange(len(words) - run + 1)
-    hashes, width = range_hashes(words, at, at + run, 3), window - run + 1
+    hashes, width = range_hashes(words, at, at + run), window - run + 1
     least = _sliding(hashes, width, np.minimum)
     edge = np.zeros(width - 1, np.uint64)
     chosen = _sliding(np.concatenate((edge, np.where(whole, least, 0), edge)), width, np.maximum) == hashes
@@ -130,7 +130,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
             doc = np.searchsorted(first, at, "right") - 1
             ids, version = rows.column("id").to_numpy()[doc], rows.column("version").to_numpy()[doc]
             place = (version << PLACE_BITS) + at - first[doc]
-            a, b = range_hashes(words, at, at + window, 5).view(np.int64), range_hashes(word_hashes(data, starts, ends, 2), at, at + window, 6).view(np.int64)
+            a, b = range_hashes(words, at, at + window).view(np.int64), range_hashes(word_hashes(data, starts, ends, 2), at, at + window).view(np.int64)
             order = np.lexsort((place, ids, a))
             a, b, ids, place = a[order], b[order], ids[order], place[order]
             new = np.flatnonzero(np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1]))))

@@ -7,19 +7,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
-def row_key(doc_id: str, text: str) -> Column:
-    """A key for the rows of a document table, never null: the id with a hash
-    of the text, so that rows that share an id but not a text stay apart."""
-    return F.struct(F.coalesce(F.col(doc_id).cast("long"), F.lit(-(2**63))).alias("id"), F.xxhash64(F.col(text)).alias("hash"))
-
-
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut batches so that the texts of each slice stay near ``limit`` bytes
     (one longer text is a slice of its own).  Yields the slice, its texts'
@@ -55,24 +47,25 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(4)
-def _powers(seed: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    base = (0x9E3779B97F4A7C15 * (2 * seed + 1)) % 2**64 | 1
+@lru_cache(1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    base = 0x9E3779B97F4A7C15
     both = np.ones((2, n), np.uint64)
     both[0, 1:], both[1, 1:] = base, pow(base, -1, 2**64)
     np.cumprod(both, axis=1, out=both)
     return both[0], both[1]
 
 
-def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
-    """A 64-bit hash of each range ``values[start:end]`` of 64-bit values,
-    which depends on the values alone and not on where the range lies."""
-    up, down = _powers(seed, 1 << max(12, int(len(values)).bit_length()))
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range ``values[start:end]`` of well mixed 64-bit
+    values, which depends on the values alone and not on where the range lies."""
+    up, down = _powers(1 << max(20, int(len(values)).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
-    letters = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(seed))
-    return range_hashes(letters[data], starts, ends, seed)
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Hashes of words; those of different seeds are independent."""
+    letters = mix(mix(np.arange(1, 257, dtype=np.uint64)) + np.uint64(seed))
+    return range_hashes(letters[data], starts, ends)

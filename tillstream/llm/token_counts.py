@@ -27,6 +27,7 @@ from tillstream.llm.byte_bpe import read_file
 from tillstream.llm.text import slices
 
 CHUNK = 512
+SLICE_BYTES = 2 << 20
 MOST_TRANSITIONS = 3_000_000
 LETTER, NUMBER, BLANK, OTHER = range(4)
 
@@ -266,7 +267,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", t
     definition = docs.sparkSession.sparkContext.broadcast(read_file(docs, tokenizer_file))
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in slices(batches):
+        for rows, data, offsets in slices(batches, limit=SLICE_BYTES):
             counts = count_tokens(data, offsets, definition.value)
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(offsets)), pa.array(counts)], ["doc_id", "n_bytes", "n_tokens"])
 
