@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.text import range_hashes, slices, word_bounds, word_hashes
+from tillstream.llm.text import mix, range_hashes, slices, word_bounds, word_hashes
 
 BLOCK_BITS = 20
 PLACE_BITS = 40
+LONGEST_RUN = 1 << 23
 
 
 def _sliding(values: np.ndarray, width: int, least: np.ufunc) -> np.ndarray:
@@ -109,9 +110,10 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     The sketch has ``2 ** cell_bits`` cells.  Where a corpus overfills it, more
     windows go through the exact pass and no result changes; give it one more
     bit for every doubling beyond some 20 GB of text.  Windows are compared by
-    a 128-bit hash of their words.  Within a task equal windows are put
-    together before they are sent, so a passage that a third of all documents
-    share reaches the exact pass as one row per slice of text.
+    two 64-bit hashes, of all their words and of their anchor.  Within a slice
+    of text all but the first of equal windows are told apart before anything
+    is sent, so a passage that a third of all documents share reaches the task
+    that groups it as one row per slice.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     docs = docs.withColumn("id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))).withColumn("version", F.pmod(F.xxhash64("text"), F.lit(1 << 16)))
@@ -124,58 +126,66 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
             words = word_hashes(data, starts, ends, 1)
             at, least, _ = anchors(words, first, window)
             cell = (least >> np.uint64(64 - cell_bits)).astype(np.int64)
-            at = at[(bitmap[cell >> 3] << (cell & 7).astype(np.uint8)) & 0x80 != 0]
+            maybe = (bitmap[cell >> 3] << (cell & 7).astype(np.uint8)) & 0x80 != 0
+            at, least = at[maybe], least[maybe].view(np.int64)
             if not len(at):
                 continue
             doc = np.searchsorted(first, at, "right") - 1
             ids, version = rows.column("id").to_numpy()[doc], rows.column("version").to_numpy()[doc]
             place = (version << PLACE_BITS) + at - first[doc]
-            a, b = range_hashes(words, at, at + window).view(np.int64), range_hashes(word_hashes(data, starts, ends, 2), at, at + window).view(np.int64)
-            order = np.lexsort((place, ids, a))
-            a, b, ids, place = a[order], b[order], ids[order], place[order]
-            new = np.flatnonzero(np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1]))))
-            # All but the first of a slice are repeats whatever other slices hold.
-            more, sizes = np.ones(len(a), bool), np.diff(np.concatenate((new, [len(a)]))) - 1
-            more[new] = False
-            later = pa.StructArray.from_arrays([pa.array(ids[more]), pa.array(place[more])], ["id", "place"])
-            later = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), later)
-            yield pa.RecordBatch.from_arrays([pa.array(a[new]), pa.array(b[new]), pa.array(ids[new]), pa.array(place[new]), later], ["a", "b", "id", "place", "later"])
+            hashes = range_hashes(words, at, at + window).view(np.int64)
+            order = np.lexsort((place, ids, hashes))
+            new = np.concatenate(([True], np.diff(hashes[order]) != 0))
+            source = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+            known = np.empty(len(at), bool)
+            known[order] = (ids[order] != ids[source]) | (place[order] != place[source])
+            # Neighbouring windows travel as one row: what is known to be a repeat without its hashes, to any task.
+            run = np.flatnonzero(np.concatenate(([True], (np.diff(at) != 1) | (at[1:] % LONGEST_RUN == 0) | (np.diff(doc) != 0) | (np.diff(known) != 0) | ~known[1:] & (np.diff(least) != 0))))
+            size = np.diff(np.append(run, len(at)))
+            to = np.where(known[run], mix((ids[run] ^ place[run] << 20).view(np.uint64)).view(np.int64), least[run])
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(np.where(known[run], 0, size)))), pa.int32()), pa.array(hashes[~known]))
+            yield pa.RecordBatch.from_arrays([pa.array(to), pa.array(ids[run]), pa.array(place[run]), pa.array(size.astype(np.int32)), lists], ["anchor", "id", "place", "size", "hashes"])
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            count = np.diff(batch.column("hashes").offsets.to_numpy())
+            row = np.repeat(np.arange(len(count)), np.maximum(count, 1))
+            known = count[row] == 0
+            hashes = np.zeros(len(row), np.int64)
+            hashes[~known] = batch.column("hashes").flatten().to_numpy()
+            step = np.arange(len(row)) - np.searchsorted(row, row)
+            anchor, ids, place, size = (batch.column(c).to_numpy()[row] for c in ("anchor", "id", "place", "size"))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor, hashes, ids, place + step, np.where(known, size, 1).astype(np.int32), known)], ["anchor", "hash", "id", "place", "size", "known"])
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = (None, None, None, None)
+        last = (0, 0, 0, 0)
         for batch in batches:
-            a, b, ids, place = (batch.column(c).to_numpy() for c in ("a", "b", "id", "place"))
-            if not len(a):
+            if not len(batch):
                 continue
-            same = np.zeros(len(a), bool)
-            same[1:] = (a[1:] == a[:-1]) & (b[1:] == b[:-1])
-            same[0] = (a[0], b[0]) == last[:2]
+            anchor, hashes, ids, place, size = (batch.column(c).to_numpy() for c in ("anchor", "hash", "id", "place", "size"))
+            new = np.concatenate(([(anchor[0], hashes[0]) != last[:2]], (np.diff(anchor) != 0) | (np.diff(hashes) != 0)))
+            source = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
+            first_id, first_place = np.where(source < 0, last[2], ids[source]), np.where(source < 0, last[3], place[source])
+            last = (anchor[-1], hashes[-1], first_id[-1], first_place[-1])
             # A repeated row stands at the very place of the first one; it is no repeat of it.
-            first = np.maximum.accumulate(np.where(same, -1, np.arange(len(a))))
-            first_id = np.where(first < 0, last[2] if first[0] < 0 else 0, ids[first])
-            first_place = np.where(first < 0, last[3] if first[0] < 0 else 0, place[first])
-            size = np.diff(batch.column("later").offsets.to_numpy())
-            later = batch.column("later").flatten()
-            ids, place = np.concatenate((ids, later.field("id").to_numpy())), np.concatenate((place, later.field("place").to_numpy()))
-            own_id, own_place = np.concatenate((first_id, np.repeat(first_id, size))), np.concatenate((first_place, np.repeat(first_place, size)))
-            last = (a[-1], b[-1], first_id[-1], first_place[-1])
-            keep = (ids != own_id) | (place != own_place)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[keep]), pa.array(place[keep] >> PLACE_BITS), pa.array((place[keep] & ((1 << PLACE_BITS) - 1)).astype(np.int32))], ["id", "version", "start"])
-
-    pairs = "a long, b long, id long, place long, later array<struct<id long, place long>>"
-    found = docs.select("id", "version", "text").mapInArrow(suspects, pairs).repartition("a").sortWithinPartitions("a", "b", "id", "place")
-    starts = found.mapInArrow(repeats, "id long, version long, start int").groupBy("id", "version").agg(F.collect_list("start").alias("starts"))
+            keep = batch.column("known").to_numpy(zero_copy_only=False) | (ids != first_id) | (place != first_place)
+            ids, place = ids[keep], place[keep]
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(place >> PLACE_BITS), pa.array((place & ((1 << PLACE_BITS) - 1)) << 24 | size[keep])], ["id", "version", "run"])
+
+    found = docs.select("id", "version", "text").mapInArrow(suspects, "anchor long, id long, place long, size int, hashes array<long>").repartition("anchor")
+    singles = found.mapInArrow(single, "anchor long, hash long, id long, place long, size int, known boolean").sortWithinPartitions("anchor", "hash", "id", "place")
+    runs = singles.mapInArrow(repeats, "id long, version long, run long").groupBy("id", "version").agg(F.collect_list("run").alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in slices(batches):
             raw, ends, texts, counts = data.tobytes(), offsets.tolist(), [], []
             for i, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
                 words, removed = raw[a:b].split(), 0
-                if (found := rows.column("starts")[i].values) is not None and len(found):
+                if (found := rows.column("runs")[i].values) is not None and len(found):
                     at = found.to_numpy()
-                    covered = np.bincount(at, minlength=len(words) + 1) > 0
-                    covered = np.cumsum(covered.astype(np.int64) - np.concatenate((np.zeros(window, bool), covered))[: len(covered)]) > 0
-                    kept = ~covered[: len(words)]
+                    begin, size = at >> 24, at & ((1 << 24) - 1)
+                    covered = np.bincount(begin, minlength=len(words) + 1) - np.bincount(begin + size + window - 1, minlength=len(words) + 1)
+                    kept = np.cumsum(covered)[: len(words)] == 0
                     removed = len(words) - int(kept.sum())
                     texts.append(b" ".join(compress(words, kept.tolist())))
                 else:
@@ -185,4 +195,4 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(n_words), pa.array(n_removed)], ["doc_id", "text", "n_words", "n_removed"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.join(starts, ["id", "version"], "left").select("doc_id", "text", "starts").mapInArrow(cut, f"doc_id {kind}, text string, n_words long, n_removed long")
+    return docs.join(runs, ["id", "version"], "left").select("doc_id", "text", "runs").mapInArrow(cut, f"doc_id {kind}, text string, n_words long, n_removed long")
