@@ -1,5 +1,5 @@
 import pytest
-from pyspark.sql import Row
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.conftest import duck_views
@@ -18,52 +18,46 @@ def equivalent(left, right, check_nullability=True):
     return frames_equivalent(left, right, check_nullability).first().equivalent
 
 
-def test_multiplicity_matters(spark):
-    left = spark.createDataFrame([(1,), (2,)], "_1 bigint")
-    right = spark.createDataFrame([(1,), (2,), (2,)], "_1 bigint")
-    assert not equivalent(left, right)
-    diff = table_diff(left, right).collect()
-    assert [(r._1, r.left_count, r.right_count) for r in diff] == [(2, 1, 2)]
+REPORT = "invoice string, item string, price double, qty int, city string"
+LINES = [
+    ("1001", "lamp", 12.5, 2, "Oslo"),
+    ("1001", "cable", 3.0, 1, "Oslo"),
+    ("1002", "lamp", 12.5, 1, None),
+]
 
 
-def test_identity(spark):
-    df = spark.createDataFrame([(0,)], "id bigint")
-    assert equivalent(df, df)
+def test_a_changed_report_is_told_line_by_line(spark):
+    # A line booked twice, a new price, and a city filled in later.
+    later = [*LINES, LINES[1], ("1002", "lamp", 11.0, 1, None)]
+    later[2] = ("1002", "lamp", 12.5, 1, "Bergen")
+    before, after = spark.createDataFrame(LINES, REPORT), spark.createDataFrame(later, REPORT)
+    found = {(r.invoice, r.item, r.price, r.city): (r.left_count, r.right_count) for r in table_diff(before, after).collect()}
+    assert found == {
+        ("1001", "cable", 3.0, "Oslo"): (1, 2),
+        ("1002", "lamp", 12.5, None): (1, 0),
+        ("1002", "lamp", 12.5, "Bergen"): (0, 1),
+        ("1002", "lamp", 11.0, None): (0, 1),
+    }
+    assert not equivalent(before, after)
 
 
-def test_column_order_is_irrelevant(spark):
-    left = spark.createDataFrame([("a", 1), ("b", 2)], "name string, age int")
-    right = left.select("age", "name")
-    assert equivalent(left, right)
+def test_a_report_in_another_order_is_the_same_report(spark):
+    before = spark.createDataFrame(LINES, REPORT)
+    after = spark.createDataFrame(LINES[::-1], REPORT).select("city", "qty", "price", "item", "invoice")
+    assert equivalent(before, after)
 
 
-def test_row_order_is_irrelevant(spark):
-    left = spark.createDataFrame([("a", 1), ("b", 2)], "name string, age int")
-    right = spark.createDataFrame([("b", 2), ("a", 1)], "name string, age int")
-    assert equivalent(left, right)
+def test_nullability_counts_only_when_asked_for_at_any_depth(spark):
+    def lines(may_be_null):
+        item = T.StructType([T.StructField("code", T.StringType(), may_be_null)])
+        kind = T.StructType([T.StructField("items", T.ArrayType(item, may_be_null), may_be_null)])
+        return spark.createDataFrame([([("lamp",)],)], kind)
 
-
-def test_null_equals_null(spark):
-    df = spark.createDataFrame([(None, 1), ("b", 2)], "name string, age int")
-    assert equivalent(df, df.select("age", "name"))
-
-
-def test_one_differing_cell(spark):
-    left = spark.createDataFrame([("a", "b")], "_1 string, _2 string")
-    right = spark.createDataFrame([("a", "c")], "_1 string, _2 string")
-    assert not equivalent(left, right)
-    assert table_diff(left, right).count() == 2
-
-
-def test_nullability_check(spark):
-    rows = [Row(a=1)]
-    strict = spark.createDataFrame(rows, T.StructType([T.StructField("a", T.LongType(), False)]))
-    loose = spark.createDataFrame(rows, T.StructType([T.StructField("a", T.LongType(), True)]))
-    assert not schemas_equal(strict, loose)
+    strict, loose = lines(False), lines(True)
+    assert not schemas_equal(strict, loose) and not schema_equivalence(strict, loose).first().same
     assert schemas_equal(strict, loose, check_nullability=False)
-    result = frames_equivalent(strict, loose).first()
-    assert result.schema_equal is False and result.rows_equal is None and result.equivalent is False
-    assert equivalent(strict, loose, check_nullability=False)
+    assert schema_equivalence(strict, loose, check_nullability=False).first().same
+    assert equivalent(strict, loose, check_nullability=False) and not equivalent(strict, loose)
 
 
 def test_repeated_column_names_are_an_error(spark):
@@ -120,20 +114,22 @@ def test_schema_equivalence_reports_both_sides(spark, sf001):
     assert rows["City"].same is True
 
 
-@pytest.mark.parametrize("materialize", [True, False])
-def test_sort_all_columns_law_with_a_hot_group(spark, materialize):
+def test_sort_all_columns_law_with_a_hot_group(spark):
     # A third of the rows are copies of one row; nulls sort first.
     rows = [("b", 1)] * 40 + [(None, 5), ("a", None), ("a", 2), ("B", 3)] * 20
     df = spark.createDataFrame(rows, "s string, n int").repartition(7)
-    out = sort_all_columns(df, materialize=materialize).orderBy("position").collect()
+    out = sort_all_columns(df).orderBy("position").collect()
     assert [r.position for r in out] == list(range(1, len(rows) + 1))
     keys = [((r.s is not None, r.s or ""), (r.n is not None, r.n or 0)) for r in out]
     assert keys == sorted(keys)
     assert bag([r[:2] for r in out]) == bag(rows)
 
 
-def test_sort_without_checkpoint_matches_sql(spark, sf001):
-    prev = spark.read.parquet(f"{sf001}/line_report_prev.parquet")
-    got = bag(sort_all_columns(prev, materialize=False).collect())
-    want = bag(duck_views(sf001).sql(table_jobs.SORTED_LINE_REPORT_SQL).fetchall())
-    assert got == want
+def test_positions_are_gapless_when_no_exchange_is_reused(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = spark.range(200_000).selectExpr("id % 97 as a", "cast(id as string) as b").repartition(11)
+        found = sort_all_columns(rows).agg(F.countDistinct("position"), F.min("position"), F.max("position")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(found) == (200_000, 1, 200_000)

@@ -222,3 +222,26 @@ def test_truncated_text_decodes_to_all_nulls(spark):
     assert all(v is None for v in list(rows[0].asDict().values())[1:])
     assert all(v is None for v in list(rows[1].asDict().values())[1:])
     assert rows[2].InvoiceNumber == "T" and len(rows[2].InvoiceLineItems) == 2
+
+
+# Made-up payloads, none of which is one JSON object.
+NOT_ONE_OBJECT = ['{"InvoiceNumber":"A1"} xyz', '{"InvoiceNumber":"A1"}{"InvoiceNumber":"A2"}', "{'InvoiceNumber':'A1'}", '[{"InvoiceNumber":"A1"}]', '{"InvoiceNumber":"A1"', "3"]
+
+
+def test_text_around_an_object_makes_it_no_record(spark):
+    from tillstream.operators.validation import invalid_reason
+    from tillstream.plans.invoices import decode_invoices, notifications_of_records
+
+    records = spark.createDataFrame([(p,) for p in [*NOT_ONE_OBJECT, ' {"InvoiceNumber":"A1"} \n']], "value string")
+    assert [r.InvoiceNumber for r in decode_invoices(records).collect()] == [None] * 6 + ["A1"]
+    assert [r[0] for r in records.select(invalid_reason("value")).collect()] == ["not_json"] * 6 + [None]
+    assert [tuple(r) for r in notifications_of_records(records).collect()] == [(None, "{}")] * 6 + [("A1", "{}")]
+
+
+def test_a_total_that_is_no_number_is_left_out(spark):
+    from tillstream.plans.invoices import notification_records, notifications_of_records
+
+    records = spark.createDataFrame([('{"InvoiceNumber":"A1","TotalAmount":"NaN"}',), ('{"InvoiceNumber":"A1","TotalAmount":Infinity}',)], "value string")
+    assert {r.value for r in notifications_of_records(records).collect()} == {"{}"}
+    points = spark.createDataFrame([("A1", "7", float("nan"), float("inf"))], "InvoiceNumber string, CustomerCardNo string, TotalAmount double, EarnedLoyaltyPoints double")
+    assert notification_records(points).first().value == '{"CustomerCardNo":"7"}'

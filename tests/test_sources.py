@@ -155,8 +155,8 @@ def test_catalog_stream_infers_its_schema_once(spark, tmp_path):
         "InvoiceNumber": "string", "NumberOfItems": "bigint"}
 
 
-def test_json_lines_stream_checks_each_line(spark, tmp_path):
-    from tillstream.sources.files import json_lines_stream
+def test_json_stream_checks_each_line(spark, tmp_path):
+    from tillstream.sources.files import json_stream
 
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -165,7 +165,7 @@ def test_json_lines_stream_checks_each_line(spark, tmp_path):
         '{"InvoiceNumber":"1","NumberOfItems":"two"}\r\n', " \r\n",
         '{"InvoiceNumber":"2","CashierID":"OAS1","InvoiceLineItems":[{"ItemCode":"9","ItemQty":\n', "junk\n",
     ], 1_000_000)
-    stream = json_lines_stream(spark, str(landing), INVOICE_SCHEMA, with_file_name=True)
+    stream = json_stream(spark, str(landing), INVOICE_SCHEMA, with_file_name=True)
     q = start(stream, "lines", Sink("parquet", str(tmp_path / "out"), trigger=dict(AVAILABLE_NOW)), str(tmp_path / "ck"))
     run_to_end(q)
     rows = spark.read.parquet(str(tmp_path / "out")).collect()
@@ -180,3 +180,27 @@ def test_catalog_resolves_sinks(spark, sf001, tmp_path):
     topic = catalog.sink("loyalty_notifications_topic", trigger=dict(AVAILABLE_NOW))
     assert topic.format == "kafka" and topic.path is None and topic.options["topic"] == "loyalty-notifications"
     assert topic.trigger == {"availableNow": True}
+
+
+def test_a_late_file_with_an_old_date_is_read(spark, tmp_path):
+    from tillstream.sources.files import line_stream
+    from tillstream.streaming.queries import AVAILABLE_NOW, Sink, run_to_end, start
+
+    landing, now = tmp_path / "landing", 1_700_000_000
+    landing.mkdir()
+
+    def run():
+        sink = Sink("parquet", str(tmp_path / "out"), trigger=AVAILABLE_NOW)
+        run_to_end(start(line_stream(spark, str(landing)), "late_files", sink, str(tmp_path / "ck")))
+
+    for name, text, age_days in (("new", "a\r\nb\rc\n", 0), ("old", "d\n", 30)):
+        (landing / name).write_bytes(text.encode())
+        os.utime(landing / name, (now - 86_400 * age_days,) * 2)
+        run()
+    assert sorted(r.value for r in spark.read.parquet(str(tmp_path / "out")).collect()) == ["a\r", "b\rc", "d"]
+
+
+def test_inference_marks_lines_that_are_no_object_and_keeps_integers(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"n":12345678901234567890}\n{"n":1}\n[1]\n')
+    types = {f.name: f.dataType.simpleString() for f in infer_json_schema(spark, str(tmp_path / "a.json")).fields}
+    assert types["n"] == "bigint" and types["_corrupt_record"] == "string"

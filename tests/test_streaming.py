@@ -118,12 +118,18 @@ def test_quarantine_job_routes_records(spark, tmp_path):
     assert sorted(r.offset for r in spark.read.parquet(f"{root}/good").collect()) == [0, 5]
 
 
-def test_console_sink_runs(spark, tmp_path):
-    land_parquet(spark, typed_lines(spark, 0, ["a b", "b"]), str(tmp_path / "landing"), "1.parquet", 1_000_000)
+def test_console_job_prints_the_most_frequent_words(spark, tmp_path, capsys):
+    land_parquet(spark, typed_lines(spark, 0, ["a b", "b", "c b a"]), str(tmp_path / "landing"), "1.parquet", 1_000_000)
     lines = line_stream(spark, str(tmp_path / "landing"), "parquet", TYPED_LINE_SCHEMA)
-    q = jobs.word_count_stream_job(lines, jobs.console_sink(trigger=AVAILABLE_NOW), str(tmp_path / "ck"))
-    run_to_end(q)
-    assert q.lastProgress["numInputRows"] == 2
+    run_to_end(jobs.word_count_console_job(lines, str(tmp_path / "ck"), rows=2, trigger=AVAILABLE_NOW))
+    printed = [line.strip("|").split("|") for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    assert [[cell.strip() for cell in row] for row in printed] == [["word", "count"], ["b", "3"], ["a", "2"]]
+
+
+def test_a_half_written_snapshot_is_passed_over(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "batch_id=0"))
+    (tmp_path / "batch_id=1").mkdir()
+    assert latest_snapshot(spark, str(tmp_path)).count() == 3
 
 
 def test_backfill_appends_every_row_again(spark, tmp_path):

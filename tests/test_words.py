@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.conftest import duck_views
 from tests.helpers import bag
 from tillstream.functions.text import split_words
+from tillstream.operators.counting import heavy_hitters
 from tillstream.plans import table_jobs
 from tillstream.plans.words import approx_distinct_words, heavy_hitter_words, word_count
 
@@ -107,7 +108,8 @@ def test_heavy_hitters_on_text_lines(spark, sf001):
         assert abs(estimate - exact) <= 0.0001 * n
 
 
-def test_twelve_token_golden(spark):
-    df = word_count(lines_df(spark, ["Spark is cool , I like Spark Streaming. I love Spark !"]))
-    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [("word", "string"), ("count", "bigint")]
-    assert counts(df) == {"Spark": 3, "is": 1, "cool": 1, ",": 1, "I": 2, "like": 1, "Streaming.": 1, "love": 1, "!": 1}
+def test_heavy_hitters_find_a_word_exactly_at_the_share(spark):
+    # 100 of 1,000 tokens are "edge"; the rest are all different; 50 partitions.
+    lines = spark.range(1000).selectExpr("if(id % 10 = 0, 'edge', cast(id as string)) as value").repartition(50)
+    assert [tuple(r) for r in heavy_hitters(lines, share=0.1).collect()] == [("edge", 100)]
+    assert heavy_hitters(lines, share=0.101).collect() == []

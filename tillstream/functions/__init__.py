@@ -2,20 +2,17 @@
 inside whole-stage code generation and never move a row into Python."""
 
 from tillstream.functions.json import (
-    decode_json,
     json_double,
     json_object,
     json_string,
     payload_text,
     struct_all_columns,
-    struct_named,
     to_json_text,
 )
 from tillstream.functions.money import scale_amount
 from tillstream.functions.text import split_words
 
 __all__ = [
-    "decode_json",
     "json_double",
     "json_object",
     "json_string",
@@ -23,6 +20,5 @@ __all__ = [
     "scale_amount",
     "split_words",
     "struct_all_columns",
-    "struct_named",
     "to_json_text",
 ]

@@ -25,52 +25,53 @@ def payload_text(payload: Column | str) -> Column:
 
 
 # A schema of nothing but the corrupt-record column: parsing with it checks
-# that a text is well-formed JSON without converting any field.
+# that a text starts with well-formed JSON without converting any field.
 _SYNTAX_PROBE = T.StructType([T.StructField("__malformed", T.StringType())])
+_STRICT = {"columnNameOfCorruptRecord": "__malformed", "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+
+
+def _one_in_braces(value: Column) -> Column:
+    """Whether a text in braces holds a single value: Spark's parser stops
+    after the first one and says nothing of what follows."""
+    return value.rlike(r"^\s*\{") & value.rlike(r"\}\s*$") & F.coalesce(
+        F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2, F.lit(False)
+    )
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is one well-formed JSON object (leading white
-    space allowed), false otherwise, null for null text."""
+    """True when the text is one well-formed JSON object (white space around
+    it allowed), false otherwise, null for null text."""
     value = as_column(text).cast("string")
-    probe = F.from_json(value, _SYNTAX_PROBE, {"columnNameOfCorruptRecord": "__malformed", "mode": "PERMISSIVE"})
-    return value.rlike(r"^\s*\{") & probe.getField("__malformed").isNull()
+    probe = F.from_json(value, _SYNTAX_PROBE, _STRICT)
+    return _one_in_braces(value) & probe.getField("__malformed").isNull()
 
 
-def decode_json(text: Column | str, schema: T.StructType | str, **options: str) -> Column:
-    """Parse JSON text into ``schema``, permissively, field by field.
+def decode_json_fields(
+    df: DataFrame, text: Column | str, schema: T.StructType, keep: Sequence[str] = (), non_numbers: bool = False
+) -> DataFrame:
+    """``keep`` columns plus one column per field of ``schema``, parsed
+    permissively, field by field.
 
     A value of the wrong JSON type is null while its siblings survive;
     unknown keys are ignored; keys are case-sensitive.  Text that is not one
-    well-formed JSON object (null, empty, blank, truncated, junk, an array,
-    a bare value) gives a null struct, whose fields all read as null: Spark
-    on its own keeps the fields it parsed before a break in some truncated
-    texts, so the syntax is checked too.  ``decode_json_fields`` does the
-    same on a DataFrame with one parse for most rows.
-    """
-    value = as_column(text)
-    return F.when(is_json_object(value), F.from_json(value, schema, options or None))
-
-
-def decode_json_fields(
-    df: DataFrame, text: Column | str, schema: T.StructType, keep: Sequence[str] = ()
-) -> DataFrame:
-    """``keep`` columns plus one column per field of ``schema``, the text
-    decoded as ``decode_json`` does, parsing well-formed rows once.
+    well-formed JSON object (null, empty, truncated, junk, an array, a bare
+    value, an object with more behind it) gives nulls for every field.
+    ``NaN`` and infinities are no JSON numbers and give null, unless
+    ``non_numbers`` asks for them.
 
     The text is decoded with a corrupt-record column added; only the rows it
     flags (a mistyped field, or malformed text) get the syntax check that
     tells the two apart.  Decode, check and field selection are separate
-    projections, so nothing is parsed twice for one row.
+    projections, so nothing is decoded twice for one row.
     """
     flagged = T.StructType(list(schema.fields) + list(_SYNTAX_PROBE.fields))
-    opts = {"columnNameOfCorruptRecord": "__malformed", "mode": "PERMISSIVE"}
+    opts = {**_STRICT, "allowNonNumericNumbers": str(non_numbers).lower()}
     value = as_column(text).cast("string")
     parsed = df.select(*keep, value.alias("__text"), F.from_json(value, flagged, opts).alias("__parsed"))
     checked = parsed.select(
         *keep,
         "__parsed",
-        F.when(F.col("__parsed").getField("__malformed").isNull(), F.lit(True))
+        F.when(F.col("__parsed").getField("__malformed").isNull(), _one_in_braces(F.col("__text")))
         .otherwise(is_json_object("__text"))
         .alias("__whole"),
     )
@@ -79,11 +80,6 @@ def decode_json_fields(
     )
 
 
-def struct_named(fields: Mapping[str, Column | str]) -> Column:
-    """A struct whose fields are the given names bound to expressions, in order."""
-    return F.struct(*[as_column(c).alias(name) for name, c in fields.items()])
-
-
 def struct_all_columns(df: DataFrame) -> Column:
     """The whole row packed into one struct, in column order."""
     return F.struct(*[quoted(c) for c in df.columns])
@@ -128,9 +124,11 @@ def json_double(number: Column | str) -> Column:
     an exponent below 1e-3 and from 1e7 on; those forms are rewritten here by
     moving the decimal point, which keeps the same significant digits.  From
     1e16 on, where that rendering can carry a digit too many, the digits are
-    the shortest of 15, 16 or 17 that read back exactly.
+    the shortest of 15, 16 or 17 that read back exactly.  NaN and infinities
+    have no JSON form and give null.
     """
     value = as_column(number).cast("double")
+    value = F.when(~F.isnan(value) & (F.abs(value) < float("inf")), value)
     text = F.when(F.abs(value) >= F.lit(1e16), _shortest_scientific(value)).otherwise(value.cast("string"))
     pattern = r"^(-?)([0-9])(?:\.([0-9]*))?E(-?[0-9]+)$"
     sign = F.regexp_extract(text, pattern, 1)

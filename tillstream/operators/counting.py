@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,28 +54,28 @@ def heavy_hitters(
     separator: str = " ",
     word_alias: str = "word",
     count_alias: str = "count_estimate",
-    max_summaries: int = 4096,
 ) -> DataFrame:
     """Tokens that make up at least ``share`` of all tokens, with counts.
 
-    Two passes with bounded state.  First, ``freqItems`` keeps a Misra-Gries
-    summary of ``2/share`` counters per task (JVM side); the input is
-    coalesced (no shuffle) to at most ``max_summaries`` tasks for this pass,
-    so the final merge of the summaries holds at most ``max_summaries x
-    2/share`` counters whatever the size of the input.  Every token at or
-    above ``share`` of the total is among the candidates, plus some false
-    positives.  Second, the tokens are matched against the candidates (a
+    Two passes with bounded state.  First, every task keeps a frequent-items
+    sketch of ``8/share`` counters; sketches merge within groups of tasks and
+    then all together.  Its error stays under half of ``share``, so the
+    ``2/share`` highest estimates hold every token at or above ``share`` of
+    the total.  Second, the tokens are matched against these candidates (a
     broadcast of at most ``2/share`` words) and counted exactly, all other
     tokens collapsing into one group that yields the total.  The reported
     counts are exact.
     """
-    if not 0 < share < 1:
-        raise ValueError("share must lie between 0 and 1")
+    if not 8e-6 <= share < 1:
+        raise ValueError("share must lie between 0.000008 and 1")
     tokens = explode_tokens(df, column, "__token", separator)
-    support = share / 2
-    summarized = explode_tokens(df.coalesce(max_summaries), column, "__token", separator)
-    candidates = summarized.stat.freqItems(["__token"], support).select(
-        F.explode(F.col("__token_freqItems")).alias("__token"), F.lit(True).alias("__candidate")
+    tracked, most = math.ceil(8 / share), math.ceil(2 / share)
+    sketches = tokens.groupBy((F.spark_partition_id() % 64).alias("__group")).agg(
+        F.expr(f"approx_top_k_accumulate(__token, {tracked})").alias("__sketch")
+    )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(__sketch, {tracked}), {most})")
+    candidates = sketches.agg(top.alias("__top")).select(F.inline("__top")).toDF("__token", "__estimate").select(
+        "__token", F.lit(True).alias("__candidate")
     )
     grouped = (
         tokens.join(F.broadcast(candidates), "__token", "left")

@@ -42,6 +42,7 @@ def decode_invoices(
     value: str = "value",
     schema: T.StructType = INVOICE_SCHEMA,
     keep: tuple[str, ...] = (),
+    non_numbers: bool = False,
 ) -> DataFrame:
     """Decode each record's JSON payload (binary or text) into invoice fields.
 
@@ -49,7 +50,7 @@ def decode_invoices(
     payload gives all fields null; a mistyped field is null while its
     siblings survive; unknown keys are ignored; keys are case-sensitive.
     """
-    return decode_json_fields(records, payload_text(value), schema, keep)
+    return decode_json_fields(records, payload_text(value), schema, keep, non_numbers)
 
 
 def flatten_invoices(
@@ -141,7 +142,7 @@ def json_roundtrip_check(invoices: DataFrame) -> DataFrame:
     of the difference in copies before and after.  One aggregation over both
     sides computes all three.
     """
-    decoded = decode_invoices(encode_invoice_records(invoices), "value", invoices.schema)
+    decoded = decode_invoices(encode_invoice_records(invoices), "value", invoices.schema, non_numbers=True)
     counted = copy_counts(invoices, decoded, "__in", "__out")
     return counted.agg(
         F.coalesce(F.sum("__in"), F.lit(0)).cast("bigint").alias("rows_in"),

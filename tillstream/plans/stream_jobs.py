@@ -12,7 +12,7 @@ from __future__ import annotations
 import time
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,7 +28,7 @@ from tillstream.plans.invoices import (
 )
 from tillstream.plans.words import word_count
 from tillstream.schemas import INVOICE_SCHEMA, RECORD_SCHEMA
-from tillstream.sources.files import json_lines_stream, parquet_stream
+from tillstream.sources.files import json_stream, parquet_stream
 from tillstream.sources.kafka import kafka_options
 from tillstream.streaming import paths
 from tillstream.streaming.queries import (
@@ -72,7 +72,7 @@ def flatten_invoice_files_job(
     JSON-lines files in ``output``; one file per micro-batch by default;
     consumed files are deleted or archived only when asked.  Only the fields
     of the flat line are parsed."""
-    invoices = json_lines_stream(
+    invoices = json_stream(
         spark,
         landing,
         FLAT_DECODE_SCHEMA,
@@ -166,20 +166,21 @@ def lines_per_record(notifications: DataFrame, flat_lines: DataFrame, keys: tupl
 
 
 def file_batches_job(
-    files: DataFrame, folder: str, checkpoint: str, trigger: Mapping[str, object] = EVERY_MINUTE
+    files: DataFrame, folder: str, checkpoint: str, trigger: Mapping[str, object] = EVERY_MINUTE, counted: Column | None = None
 ) -> StreamingQuery:
     """Audit of a file stream's admission: for each micro-batch, the rows it
-    read per input file, written to ``<folder>/batch_id=<id>`` (a replayed
+    read per input file (those for which ``counted`` holds, where given), written to ``<folder>/batch_id=<id>`` (a replayed
     batch overwrites its own folder).  Read back, the folder gives
     file_name, count and batch_id.  The stream's ``file_name`` column is
     used when it has one, else the file source's metadata."""
     if "file_name" in files.columns:
-        tagged = files.select("file_name")
+        name = F.col("file_name")
     else:
-        tagged = files.select(F.col("_metadata.file_name").alias("file_name"))
+        name = F.col("_metadata.file_name")
+    tagged = files.select(name.alias("file_name"), (F.lit(True) if counted is None else counted).alias("counted"))
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("file_name").count().coalesce(1)
+        counts = batch.groupBy("file_name").agg(F.count_if("counted").alias("count")).coalesce(1)
         counts.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
     return start_batches(tagged, "file_batches", record, checkpoint, trigger)
@@ -240,9 +241,9 @@ def invoice_multi_query_staged(
 
 def word_count_stream_job(lines: DataFrame, sink: Sink, checkpoint: str, column: str = "value") -> StreamingQuery:
     """Running word count, re-emitted whole after each batch (complete mode)
-    to a console or memory sink; counts live in the checkpoint's state store
-    across restarts.  Both sinks gather the table on the driver, so for a
-    large vocabulary prefer ``word_count_snapshots_job``."""
+    to a memory sink; counts live in the checkpoint's state store across
+    restarts.  That sink gathers the table on the driver, so for a large
+    vocabulary prefer ``word_count_snapshots_job``."""
     complete = Sink(sink.format, sink.path, sink.options, "complete", sink.trigger)
     return start(word_count(lines, column), "word_count", complete, checkpoint)
 
@@ -255,9 +256,18 @@ def word_count_snapshots_job(
     return start_snapshots(word_count(lines, column), "word_count", folder, checkpoint, trigger)
 
 
-def console_sink(rows: int = 20, truncate: bool = False, trigger: Mapping[str, object] = ASAP) -> Sink:
-    """Print each batch's first ``rows`` rows on the driver for a person to watch."""
-    return Sink("console", None, {"numRows": str(rows), "truncate": str(truncate).lower()}, trigger=dict(trigger))
+def word_count_console_job(
+    lines: DataFrame, checkpoint: str, rows: int = 20, trigger: Mapping[str, object] = ASAP, column: str = "value"
+) -> StreamingQuery:
+    """Running word count with the most frequent ``rows`` words printed after
+    each batch, for a person to watch.  Only these reach the driver; Spark's
+    own console sink would gather the whole table there."""
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}")
+        batch.orderBy(F.desc("count"), "word").limit(rows).show(rows, truncate=False)
+
+    return start_batches(word_count(lines, column), "word_count", show, checkpoint, trigger, "complete")
 
 
 def publish_table(records: DataFrame, sink: Sink) -> None:

@@ -8,21 +8,37 @@ one below it.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error when none is set."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder.  Where none is set, a session
+    that runs on one machine takes a temporary one; on a cluster, whose
+    executors could not reach it, that is an error."""
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to shared storage")
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to shared storage")
+        root = tempfile.mkdtemp(prefix="tillstream-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """The rows computed once and written to the checkpoint folder, so that
+    every later read sees the same ones, lost executors or not."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder below the checkpoint root."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

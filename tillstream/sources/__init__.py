@@ -5,7 +5,6 @@ from tillstream.sources.files import (
     csv_stream,
     file_stream,
     infer_json_schema,
-    json_lines_stream,
     json_stream,
     line_stream,
     parquet_stream,
@@ -19,7 +18,6 @@ __all__ = [
     "csv_stream",
     "file_stream",
     "infer_json_schema",
-    "json_lines_stream",
     "json_stream",
     "kafka_options",
     "kafka_stream",

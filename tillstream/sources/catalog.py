@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstream.session import case_sensitive
+from tillstream.sources.files import ANY_AGE
 from tillstream.streaming.queries import Sink
 
 # Formats that read from a location given as an option, not a path.
@@ -89,6 +90,8 @@ class Catalog:
         entry = self.entry(name)
         reader = (spark.readStream if streaming else spark.read).format(entry.format)
         options = _dedupe_options([*entry.options.items(), *extra_options.items()])
+        if streaming and entry.format not in _PATHLESS:
+            reader = reader.option("maxFileAge", ANY_AGE)
         if options:
             reader = reader.options(**options)
         fixed = schema if schema is not None else entry.schema
@@ -124,7 +127,7 @@ def normalize_catalog(links: DataFrame) -> DataFrame:
     )
     return links.select(
         "name",
-        F.lower(F.trim(F.col("format"))).alias("format"),
+        F.lower(F.regexp_replace("format", r"^\s+|\s+$", "")).alias("format"),
         "path",
         F.map_from_entries(last_wins).alias("options"),
     )

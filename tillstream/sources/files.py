@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstream.functions.json import decode_json_fields
+from tillstream.functions.json import decode_json_fields, is_json_object
 from tillstream.schemas import INVOICE_SCHEMA, LINE_SCHEMA
 from tillstream.session import case_sensitive
 
 
+ANY_AGE = "36500d"
+
+
 def file_stream(
     spark: SparkSession,
     fmt: str,
@@ -29,6 +32,7 @@ def file_stream(
     clean_source: str | None = None,
     archive_dir: str | None = None,
     latest_first: bool = False,
+    max_file_age: str = ANY_AGE,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """A stream of new files of ``fmt`` under the folder ``path``.
@@ -37,8 +41,13 @@ def file_stream(
     micro-batch, oldest modification time first.  ``clean_source`` is off by
     default; ``"delete"`` or ``"archive"`` (with ``archive_dir``) removes a
     file once the batch that read it has committed.
+
+    A file is read whatever its modification time.  Spark itself passes over
+    files dated more than ``max_file_age`` before the newest one, and forgets
+    the names of files of that age; lower it only where files never arrive
+    with an old date and the list of names grows too long.
     """
-    reader = spark.readStream.format(fmt).schema(schema)
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", max_file_age)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if latest_first:
@@ -56,17 +65,7 @@ def file_stream(
     return reader.load(path)
 
 
-def json_stream(spark: SparkSession, path: str, schema: T.StructType = INVOICE_SCHEMA, **kwargs) -> DataFrame:
-    """JSON-lines files, each line parsed permissively with ``schema``.
-
-    Blank lines give no row; a line that is not a JSON object gives a row of
-    nulls; a mistyped field is null while its siblings survive; unknown keys
-    are ignored; a carriage return before the line feed is ignored.
-    """
-    return file_stream(spark, "json", path, schema, **kwargs)
-
-
-def json_lines_stream(
+def json_stream(
     spark: SparkSession,
     path: str,
     schema: T.StructType = INVOICE_SCHEMA,
@@ -114,11 +113,12 @@ def line_stream(
     """Text lines as a replayable stream.
 
     ``fmt="text"`` reads plain text files, one row per line in a column
-    ``value``.  Lines kept in a columnar format (``parquet``, ``json``) keep
+    ``value``; lines end at line feeds only, so a carriage return stays.  Lines kept in a columnar format (``parquet``, ``json``) keep
     their other columns, such as a line id; null lines deliver nothing.
     """
     if fmt == "text":
-        return file_stream(spark, "text", path, LINE_SCHEMA, **kwargs)
+        options = {"lineSep": "\n", **kwargs.pop("options", {})}
+        return file_stream(spark, "text", path, LINE_SCHEMA, options=options, **kwargs)
     if schema is None:
         raise ValueError("a columnar line source needs its schema")
     return file_stream(spark, fmt, path, schema, **kwargs).filter(F.col("value").isNotNull())
@@ -135,7 +135,7 @@ def infer_json_schema(spark: SparkSession, path: str, sampling_ratio: float = 1.
     """Infer a schema from the JSON-lines files present under ``path``.
 
     A distributed job: every task infers the types of its lines and the
-    results merge.  Integers infer as bigint, numbers with a fraction or
+    results merge.  Integers of any length infer as bigint, numbers with a fraction or
     exponent as double, mixed strings and numbers as string, and struct
     fields come out sorted by name.  If any line is not a JSON object a
     ``_corrupt_record`` string column is added.  Keys are compared
@@ -144,4 +144,21 @@ def infer_json_schema(spark: SparkSession, path: str, sampling_ratio: float = 1.
     case-sensitively (see ``case_sensitive``).
     """
     with case_sensitive(spark):
-        return spark.read.option("samplingRatio", float(sampling_ratio)).json(path).schema
+        schema = spark.read.option("samplingRatio", float(sampling_ratio)).json(path).schema
+    lines = spark.read.option("lineSep", "\n").text(path).filter(F.col("value").rlike(r"\S"))
+    fields = {f.name: T.StructField(f.name, _whole_as_bigint(f.dataType)) for f in schema.fields}
+    if "_corrupt_record" not in fields and lines.filter(~is_json_object("value")).limit(1).count():
+        fields["_corrupt_record"] = T.StructField("_corrupt_record", T.StringType())
+    return T.StructType([fields[name] for name in sorted(fields)])
+
+
+def _whole_as_bigint(kind: T.DataType) -> T.DataType:
+    """Spark infers integers beyond 64 bits as decimals; one such value must
+    not change the type of a field."""
+    if isinstance(kind, T.DecimalType):
+        return T.LongType()
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_whole_as_bigint(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _whole_as_bigint(f.dataType)) for f in kind.fields])
+    return kind

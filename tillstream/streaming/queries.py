@@ -131,11 +131,12 @@ def start_snapshots(
 
 
 def latest_snapshot(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
-    """The newest batch written by ``start_snapshots``."""
-    ids = [int(n.split("=", 1)[1]) for n in paths.list_names(spark, folder) if n.startswith("batch_id=")]
-    if not ids:
+    """The newest batch that ``start_snapshots`` has written completely."""
+    ids = sorted((int(n.split("=", 1)[1]) for n in paths.list_names(spark, folder) if n.startswith("batch_id=")), reverse=True)
+    newest = next((i for i in ids if paths.exists(spark, f"{folder}/batch_id={i}/_SUCCESS")), None)
+    if newest is None:
         raise FileNotFoundError(f"no snapshot under {folder}")
-    return spark.read.format(fmt).load(f"{folder}/batch_id={max(ids)}")
+    return spark.read.format(fmt).load(f"{folder}/batch_id={newest}")
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
