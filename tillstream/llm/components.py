@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.session import materialize
+
 
 def local_roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes 0 to n - 1, the least node of each one's component."""
@@ -30,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the logarithm of the longest path.  Edges are written to the session's
     checkpoint folder after each pass.  Nulls are not nodes.
     """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
+    edges = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
@@ -38,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         larger = larger.distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(least, "a")
-        stars = smaller.select("a", F.col("low").alias("b")).union(smaller.where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))).distinct().checkpoint()
+        stars = materialize(smaller.select("a", F.col("low").alias("b")).union(smaller.where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))).distinct())
         same = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first() == edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         edges = stars
         if same:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tillstream.llm.text import slices
+from tillstream.session import materialize
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 BLANKS = b" \t\n\r\x0b\x0c"
@@ -130,7 +131,7 @@ class LineIndex:
 
     def _changed(self, change: DataFrame) -> LineIndex:
         both = self.counts.withColumn("old", F.col("n_docs")).unionByName(change.withColumn("old", F.lit(0).cast("long")))
-        merged = both.groupBy("key").agg(F.sum("n_docs").alias("n_docs"), F.sum("old").alias("old")).where("n_docs > 0 or old > 0").checkpoint()
+        merged = materialize(both.groupBy("key").agg(F.sum("n_docs").alias("n_docs"), F.sum("old").alias("old")).where("n_docs > 0 or old > 0"))
         was, now = F.col("old") >= self.min_docs, F.col("n_docs") >= self.min_docs
         shards = max(1, -(-merged.where(now).count() // SHARD_KEYS))
         index = replace(self, counts=merged.where("n_docs > 0").select("key", "n_docs"))
@@ -139,7 +140,7 @@ class LineIndex:
             crossed, filters = merged.where(now).select("key", F.lit(True).alias("enters")), self.filters.limit(0)
         else:
             shards, crossed, filters = self.shards, merged.where(was != now).select("key", now.alias("enters")), self.filters
-        return replace(index, filters=_updated(filters, crossed, shards).checkpoint(), shards=shards)
+        return replace(index, filters=materialize(_updated(filters, crossed, shards)), shards=shards)
 
 
 def _updated(filters: DataFrame, crossed: DataFrame, shards: int) -> DataFrame:

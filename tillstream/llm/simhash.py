@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.components import connected_components, local_roots
 from tillstream.llm.text import slices
+from tillstream.session import materialize
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 PIVOTS = np.random.default_rng(7).integers(0, 2**64, 24, np.uint64)
@@ -112,7 +113,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     are so many documents that unrelated ones crowd the buckets.
     """
     blocks = blocks or bits + 2
-    prints = fingerprints(docs, doc_id, text, shingle).checkpoint()
+    prints = materialize(fingerprints(docs, doc_id, text, shingle))
     values = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("low"))
 
     edges = [64 * i // blocks for i in range(blocks + 1)]
@@ -136,7 +137,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             left, right = near_links(found.view(np.uint64), table.column("bucket").to_numpy(), bits)
             yield pa.RecordBatch.from_arrays([pa.array(found[left]), pa.array(found[right])], ["a", "b"])
 
-    links = rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(of_buckets, "a long, b long").distinct().checkpoint()
+    links = materialize(rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(of_buckets, "a long, b long").distinct())
     of_value = connected_components(links)
     # A component found by least fingerprint is renamed to its least doc_id.
     named = values.join(of_value.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
