@@ -7,6 +7,8 @@ def norm(value):
         return "nan" if math.isnan(value) else round(value, 9)
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(norm(v) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(norm(v) for v in value)
     return value

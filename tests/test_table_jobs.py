@@ -16,6 +16,10 @@ from tillstream.schemas import INVOICE_SCHEMA
         ("text_line_words", "TEXT_LINE_WORDS_SQL"),
         ("topic_payload_text", "TOPIC_PAYLOAD_TEXT_SQL"),
         ("invoices_per_store", "INVOICES_PER_STORE_SQL"),
+        ("audit_invoice_totals", "INVOICE_TOTAL_AUDIT_SQL"),
+        ("find_items_bought_together", "ITEMS_BOUGHT_TOGETHER_SQL"),
+        ("nest_line_report", "NESTED_LINE_REPORT_SQL"),
+        ("best_sellers_per_store", "BEST_SELLERS_PER_STORE_SQL"),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf001", "odd"])

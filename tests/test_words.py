@@ -8,7 +8,7 @@ from tests.helpers import bag
 from tillstream.functions.text import split_words
 from tillstream.operators.counting import heavy_hitters
 from tillstream.plans import table_jobs
-from tillstream.plans.words import approx_distinct_words, heavy_hitter_words, word_count
+from tillstream.plans.words import approx_distinct_words, heavy_hitter_words, line_and_word_estimate, word_count
 
 
 def lines_df(spark, values):
@@ -83,6 +83,12 @@ def test_approx_distinct_ignores_partitioning_and_repeats(spark, sf001):
     assert a == b == c
 
 
+def test_lines_are_counted_beside_the_word_estimate(spark):
+    # Empty words count as one distinct word; null lines as lines only.
+    assert tuple(line_and_word_estimate(lines_df(spark, ["a b", None, "", "a  a"])).first()) == (4, 3)
+    assert tuple(line_and_word_estimate(lines_df(spark, ["a"]).limit(0)).first()) == (0, 0)
+
+
 def brute_force_heavy(values, share):
     c = Counter(t for v in values if v is not None for t in v.split(" "))
     n = sum(c.values())

@@ -26,7 +26,8 @@ from tillstream.plans.invoices import (
     notification_records,
     notifications_of_records,
 )
-from tillstream.plans.words import word_count
+from tillstream.plans.versions import BALANCE_SCHEMA, latest_versions, loyalty_balances, timely_invoices
+from tillstream.plans.words import line_and_word_estimate, word_count
 from tillstream.schemas import INVOICE_SCHEMA, RECORD_SCHEMA
 from tillstream.sources.files import json_stream, parquet_stream
 from tillstream.sources.kafka import kafka_options
@@ -270,6 +271,47 @@ def word_count_console_job(
     return start_batches(word_count(lines, column), "word_count", show, checkpoint, trigger, "complete")
 
 
+def distinct_words_job(
+    lines: DataFrame, folder: str, checkpoint: str, trigger: Mapping[str, object] = EVERY_MINUTE, column: str = "value"
+) -> StreamingQuery:
+    """Lines read so far and their estimated number of distinct words, one row
+    per batch; read it with ``latest_snapshot``."""
+    return start_snapshots(line_and_word_estimate(lines, column), "distinct_words", folder, checkpoint, trigger)
+
+
+def latest_versions_job(
+    records: DataFrame, folder: str, checkpoint: str, trigger: Mapping[str, object] = EVERY_MINUTE
+) -> StreamingQuery:
+    """The current version of every invoice.  Each batch writes only the
+    invoices it touched; read the table with ``latest_changes`` by
+    InvoiceNumber."""
+    return start_snapshots(latest_versions(records), "latest_versions", folder, checkpoint, trigger, "update")
+
+
+def loyalty_balances_job(
+    records: DataFrame, folder: str, checkpoint: str, trigger: Mapping[str, object] = EVERY_MINUTE
+) -> StreamingQuery:
+    """Balance of every customer card after each batch; read it with
+    ``latest_snapshot``.
+
+    The state holds each invoice's card and total only.  Balances are summed
+    anew from it, so a correction that moves an invoice to another card takes
+    its points along.
+    """
+    current = latest_versions(records, BALANCE_SCHEMA)
+    return start_snapshots(current, "loyalty_balances", folder, checkpoint, trigger, summarize=loyalty_balances)
+
+
+def timely_invoices_job(
+    records: DataFrame, folder: str, checkpoint: str, trigger: Mapping[str, object] = EVERY_MINUTE, delay_hours: int = 48
+) -> StreamingQuery:
+    """Invoices that came in time, written as they come; hours still open are
+    kept in the checkpoint, closed ones leave it.  Read them with
+    ``latest_changes`` by InvoiceNumber, CreatedTime and record, and count them
+    with ``invoices_per_store_hour``."""
+    return start_snapshots(timely_invoices(records, delay_hours), "timely_invoices", folder, checkpoint, trigger, "update")
+
+
 def publish_table(records: DataFrame, sink: Sink) -> None:
     """Write a bounded table of key/value records in one run: to a topic
     (every row again on a rerun) or appended to a file folder."""

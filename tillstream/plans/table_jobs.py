@@ -31,6 +31,8 @@ from tillstream.plans.invoices import (
     loyalty_points_of_records,
     notifications_of_records,
 )
+from tillstream.plans.reports import items_bought_together, nest_lines, wrong_totals
+from tillstream.plans.versions import SALES_SCHEMA, latest_versions, top_items_per_store
 from tillstream.plans.words import approx_distinct_words, heavy_hitter_words, word_count
 from tillstream.schemas import INVOICE_SCHEMA
 from tillstream.sources.catalog import normalize_catalog
@@ -184,6 +186,26 @@ def invoices_per_store(spark: SparkSession, folder: str) -> DataFrame:
     return group_count(read_table(spark, folder, "invoices"), "StoreID", "invoices")
 
 
+def audit_invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored invoices whose total or item count disagrees with their items."""
+    return wrong_totals(read_table(spark, folder, "invoices"))
+
+
+def find_items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of items on at least 0.1% of all stored invoices, with their lift."""
+    return items_bought_together(read_table(spark, folder, "invoices"))
+
+
+def nest_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The earlier report run as nested invoices."""
+    return nest_lines(read_table(spark, folder, "line_report_prev"))
+
+
+def best_sellers_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-selling items of each store, every invoice counted once."""
+    return top_items_per_store(latest_versions(read_table(spark, folder, "invoice_messages"), SALES_SCHEMA))
+
+
 # SQL stating what some of the jobs above return, over the same tables
 # registered as views under their names (DuckDB dialect).  The tests compare
 # each job with its statement.
@@ -425,3 +447,103 @@ TEXT_LINE_WORDS_SQL = "SELECT line_id, string_split(value, ' ') AS words FROM te
 TOPIC_PAYLOAD_TEXT_SQL = 'SELECT "partition", "offset", decode(value) AS value FROM invoice_messages'
 
 INVOICES_PER_STORE_SQL = "SELECT StoreID, CAST(count(*) AS BIGINT) AS invoices FROM invoices GROUP BY StoreID"
+
+INVOICE_TOTAL_AUDIT_SQL = """
+SELECT InvoiceNumber, CreatedTime, StoreID, TotalAmount, lines_total, total_wrong, NumberOfItems, line_count, count_wrong
+FROM (
+    SELECT *, TotalAmount IS NULL OR isnan(TotalAmount) OR isnan(lines_total) OR abs(TotalAmount - lines_total) > 0.005 AS total_wrong,
+           NumberOfItems IS NULL OR NumberOfItems <> line_count AS count_wrong
+    FROM (
+        SELECT *, coalesce(list_sum(list_transform(InvoiceLineItems, lambda x: x.TotalValue)), 0.0) AS lines_total,
+               CAST(coalesce(len(InvoiceLineItems), 0) AS BIGINT) AS line_count
+        FROM invoices
+    )
+)
+WHERE total_wrong OR count_wrong
+"""
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH baskets AS MATERIALIZED (
+    SELECT row_number() OVER () AS basket, list_distinct(list_transform(InvoiceLineItems, lambda x: x.ItemCode)) AS codes
+    FROM (SELECT DISTINCT * FROM invoices)
+),
+items AS (SELECT basket, unnest(codes) AS item FROM baskets),
+sold AS (SELECT item, count(*) AS n FROM items GROUP BY item),
+pairs AS (
+    SELECT a.item AS item_a, b.item AS item_b, count(*) AS baskets
+    FROM items a JOIN items b ON a.basket = b.basket AND a.item < b.item
+    GROUP BY ALL
+)
+SELECT item_a, item_b, pairs.baskets, pairs.baskets * CAST((SELECT count(*) FROM baskets) AS DOUBLE) / (a.n * b.n) AS lift
+FROM pairs JOIN sold a ON a.item = item_a JOIN sold b ON b.item = item_b
+WHERE 1000 * pairs.baskets >= (SELECT count(*) FROM baskets)
+"""
+
+NESTED_LINE_REPORT_SQL = """
+SELECT InvoiceNumber, CreatedTime, StoreID, PosID, CustomerType, PaymentMethod, DeliveryType,
+       CASE WHEN coalesce(City, State, PinCode) IS NOT NULL
+            THEN {'City': City, 'State': State, 'PinCode': PinCode} END AS DeliveryAddress,
+       list({'ItemCode': ItemCode, 'ItemDescription': ItemDescription, 'ItemPrice': ItemPrice, 'ItemQty': ItemQty,
+             'TotalValue': TotalValue}
+            ORDER BY ItemCode NULLS FIRST, ItemDescription NULLS FIRST, ItemPrice NULLS FIRST, ItemQty NULLS FIRST,
+                     TotalValue NULLS FIRST) AS InvoiceLineItems
+FROM line_report_prev
+GROUP BY InvoiceNumber, CreatedTime, StoreID, PosID, CustomerType, PaymentMethod, DeliveryType, City, State, PinCode
+"""
+
+# Each invoice number's current version, as the JSON document ``j``.
+_CURRENT_INVOICES = f"""
+{json_records_cte("invoice_messages", "decode(value)", 'topic, "partition", "offset", "timestamp"')},
+numbered AS (
+    SELECT *, {_json_text('j', '$.InvoiceNumber')} AS InvoiceNumber,
+           {_json_integer('j', '$.CreatedTime', 'BIGINT', -(2**63), 2**63 - 1)} AS CreatedTime
+    FROM records
+),
+current_invoices AS (
+    SELECT * FROM numbered WHERE InvoiceNumber IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY InvoiceNumber
+                               ORDER BY CreatedTime DESC NULLS LAST, "timestamp", topic, "partition", "offset") = 1
+)"""
+
+LOYALTY_BALANCES_SQL = f"""
+WITH {_CURRENT_INVOICES}
+SELECT CustomerCardNo, count(*) AS invoices, sum(coalesce(TotalAmount * CAST(0.2 AS DOUBLE), 0)) AS points
+FROM (SELECT {_json_text('j', '$.CustomerCardNo')} AS CustomerCardNo, {_json_double('j', '$.TotalAmount')} AS TotalAmount
+      FROM current_invoices)
+WHERE CustomerCardNo IS NOT NULL
+GROUP BY CustomerCardNo
+"""
+
+BEST_SELLERS_PER_STORE_SQL = f"""
+WITH {_CURRENT_INVOICES},
+items AS (
+    SELECT {_json_text('j', '$.StoreID')} AS StoreID, unnest(CAST(json_extract(j, '$.InvoiceLineItems') AS JSON[])) AS it
+    FROM current_invoices
+    WHERE json_type(j, '$.InvoiceLineItems') = 'ARRAY'
+),
+sold AS (
+    SELECT StoreID, {_json_text('it', '$.ItemCode')} AS ItemCode,
+           CAST(sum(coalesce({_json_integer('it', '$.ItemQty', 'INTEGER', -(2**31), 2**31 - 1)}, 0)) AS BIGINT) AS units,
+           sum(coalesce({_json_double('it', '$.TotalValue')}, 0)) AS revenue
+    FROM items
+    GROUP BY ALL
+)
+SELECT StoreID, CAST(row_number() OVER (PARTITION BY StoreID ORDER BY units DESC, ItemCode) AS INTEGER) AS rank, ItemCode, units, revenue
+FROM sold
+WHERE StoreID IS NOT NULL AND ItemCode IS NOT NULL
+QUALIFY rank <= 10
+"""
+
+INVOICES_PER_STORE_HOUR_SQL = f"""
+WITH {_CURRENT_INVOICES},
+timely AS (
+    SELECT *, {_json_text('j', '$.StoreID')} AS StoreID, {_json_double('j', '$.TotalAmount')} AS TotalAmount
+    FROM numbered
+    WHERE CreatedTime BETWEEN epoch_ms("timestamp") - 48 * 3600000 AND epoch_ms("timestamp")
+    QUALIFY InvoiceNumber IS NULL
+         OR row_number() OVER (PARTITION BY InvoiceNumber, CreatedTime ORDER BY "timestamp", topic, "partition", "offset") = 1
+)
+SELECT StoreID, CreatedTime // 3600000 * 3600000 AS hour_start, count(*) AS invoices, sum(TotalAmount) AS revenue
+FROM timely
+GROUP BY ALL
+"""

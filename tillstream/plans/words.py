@@ -9,7 +9,9 @@ null line has none.  Case, punctuation and Unicode form are kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillstream.functions.text import split_words
 from tillstream.operators.counting import approx_distinct, explode_tokens, group_count, heavy_hitters
 
 
@@ -32,6 +34,23 @@ def approx_distinct_words(lines: DataFrame, column: str = "value", relative_sd:
     return approx_distinct(explode_tokens(lines, column, "word"), "word", "distinct_words", relative_sd)
 
 
+def line_and_word_estimate(lines: DataFrame, column: str = "value", sketch_bits: int = 15) -> DataFrame:
+    """One row: ``lines``, their exact number, null ones included, and
+    ``distinct_words``, an estimate with a standard error of about 0.6%.
+
+    For streams: the state is this one row, whose HyperLogLog sketch has
+    ``2 ** sketch_bits`` registers however many words arrive, kept as one
+    binary value (``approx_count_distinct`` keeps thousands of columns, which
+    every micro-batch compiles and saves anew)."""
+    tokens = lines.select(F.posexplode_outer(split_words(column)).alias("place", "word"))
+    # Words enter as hashes, since the sketch passes over empty strings.
+    word = F.when(F.col("word").isNotNull(), F.xxhash64("word"))
+    return tokens.agg(
+        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("lines"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(word, sketch_bits)), F.lit(0)).cast("bigint").alias("distinct_words"),
+    )
+
+
 def heavy_hitter_words(lines: DataFrame, column: str = "value", share: float = 0.001) -> DataFrame:
     """Words making up at least ``share`` of all words, with their counts,
     found with state bounded by ``2/share`` counters per task."""

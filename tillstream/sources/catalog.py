@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstream.session import case_sensitive
-from tillstream.sources.files import ANY_AGE
+from tillstream.sources.files import ANY_AGE, decode_json_lines
 from tillstream.streaming.queries import Sink
 
 # Formats that read from a location given as an option, not a path.
@@ -86,6 +86,9 @@ class Catalog:
         A file stream needs a fixed schema: the given one, else the entry's,
         else one inferred once from the files present (a bounded read of
         the same location), never one guessed per batch.
+
+        JSON lines with a fixed schema are decoded as ``json_stream`` decodes
+        them, both ways, so a table and a stream of one entry agree.
         """
         entry = self.entry(name)
         reader = (spark.readStream if streaming else spark.read).format(entry.format)
@@ -99,11 +102,12 @@ class Catalog:
             batch_options = {k: v for k, v in options.items() if k.lower() not in _STREAM_ONLY}
             with case_sensitive(spark):
                 fixed = spark.read.format(entry.format).options(**batch_options).load(entry.path).schema
+        if entry.format == "json" and fixed is not None and not any(k.lower() == "multiline" for k in options):
+            return decode_json_lines(reader.format("text").option("lineSep", "\n").load(entry.path), fixed)
         if fixed is not None:
             reader = reader.schema(fixed)
         return reader.load() if entry.format in _PATHLESS else reader.load(entry.path)
 
-
     def sink(self, name: str, trigger: Mapping[str, object] | None = None, output_mode: str = "append") -> Sink:
         """The entry as a streaming sink: a folder for file formats, the
         entry's options (servers, topic) for a topic."""
@@ -112,6 +116,13 @@ class Catalog:
         return Sink(entry.format, path, dict(entry.options), output_mode, dict(trigger or {}))
 
 
+def rows_and_time_range(dataset: DataFrame, time: str = "CreatedTime") -> DataFrame:
+    """One row: the dataset's rows, and the least and greatest whole number in
+    its ``time`` column, whatever the column's type."""
+    moment = F.col(time).try_cast("bigint")
+    return dataset.agg(F.count(F.lit(1)).alias("rows"), F.min(moment).alias("first"), F.max(moment).alias("last"))
+
+
 def normalize_catalog(links: DataFrame) -> DataFrame:
     """The links table resolved as the catalog reads it: format lower-cased
     and trimmed; options as a map in which a key repeated in one entry keeps

@@ -9,7 +9,7 @@ schema exists.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,9 +85,12 @@ def json_stream(
     lines = file_stream(spark, "text", path, LINE_SCHEMA, options=options, **kwargs)
     if with_file_name:
         lines = lines.select(F.col("_metadata.file_name").alias("file_name"), "value")
-    lines = lines.filter(F.regexp_replace("value", r"\s", "") != "")
-    keep = ["file_name"] if with_file_name else []
-    return decode_json_fields(lines, "value", schema, keep)
+    return decode_json_lines(lines, schema, ["file_name"] if with_file_name else [])
+
+
+def decode_json_lines(lines: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Lines of JSON files, in a column ``value``, decoded as ``json_stream`` does."""
+    return decode_json_fields(lines.filter(F.regexp_replace("value", r"\s", "") != ""), "value", schema, keep)
 
 
 def csv_stream(spark: SparkSession, path: str, columns: list[str], **kwargs) -> DataFrame:

@@ -8,6 +8,7 @@ from tillstream.streaming.queries import (
     Sink,
     await_any,
     fan_out,
+    latest_changes,
     latest_snapshot,
     run_to_end,
     start,
@@ -23,6 +24,7 @@ __all__ = [
     "Sink",
     "await_any",
     "fan_out",
+    "latest_changes",
     "latest_snapshot",
     "run_to_end",
     "start",

@@ -8,11 +8,12 @@ Topic sinks are at least once: a restart may resend the last batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.streaming import paths
@@ -115,28 +116,47 @@ def start_snapshots(
     trigger: Mapping[str, object] = ASAP,
     output_mode: str = "complete",
     fmt: str = "parquet",
+    summarize: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
     """Write each batch's result whole to ``<folder>/batch_id=<id>``.
 
-    For complete-mode aggregations, whose every batch re-emits the whole
-    table: the executors write it (nothing is gathered on the driver, unlike
-    the console and memory sinks), and a replayed batch overwrites its own
-    folder.  ``latest_snapshot`` reads the newest one.
+    For aggregations in complete mode, whose every batch re-emits the whole
+    table, or in update mode, which emits the changed rows: the executors
+    write them (nothing is gathered on the driver, unlike the console and
+    memory sinks), and a replayed batch overwrites its own folder.  Read them
+    with ``latest_snapshot`` or ``latest_changes``.  ``summarize`` is applied
+    to each batch's result before it is written.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(f"{folder}/batch_id={batch_id}")
+        summarize(batch).write.mode("overwrite").format(fmt).save(f"{folder}/batch_id={batch_id}")
 
     return start_batches(df, name, write, checkpoint, trigger, output_mode)
 
 
+def _complete_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the batches that ``start_snapshots`` has written completely."""
+    ids = sorted(int(n.split("=", 1)[1]) for n in paths.list_names(spark, folder) if n.startswith("batch_id="))
+    complete = [i for i in ids if paths.exists(spark, f"{folder}/batch_id={i}/_SUCCESS")]
+    if not complete:
+        raise FileNotFoundError(f"no snapshot under {folder}")
+    return complete
+
+
 def latest_snapshot(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """The newest batch that ``start_snapshots`` has written completely."""
-    ids = sorted((int(n.split("=", 1)[1]) for n in paths.list_names(spark, folder) if n.startswith("batch_id=")), reverse=True)
-    newest = next((i for i in ids if paths.exists(spark, f"{folder}/batch_id={i}/_SUCCESS")), None)
-    if newest is None:
-        raise FileNotFoundError(f"no snapshot under {folder}")
-    return spark.read.format(fmt).load(f"{folder}/batch_id={newest}")
+    return spark.read.format(fmt).load(f"{folder}/batch_id={_complete_batches(spark, folder)[-1]}")
+
+
+def latest_changes(spark: SparkSession, folder: str, keys: Sequence[str], fmt: str = "parquet") -> DataFrame:
+    """The whole table behind ``start_snapshots`` in update mode, whose
+    batches hold only the rows that changed: the newest row of each key."""
+    written = [f"{folder}/batch_id={i}" for i in _complete_batches(spark, folder)]
+    rows = spark.read.format(fmt).option("basePath", folder).load(written)
+    names = [c for c in rows.columns if c != "batch_id"]
+    values = F.struct(*[c for c in names if c not in keys])
+    newest = rows.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("newest"))
+    return newest.select(*[c if c in keys else F.col("newest")[c].alias(c) for c in names])
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
