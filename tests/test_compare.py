@@ -76,6 +76,12 @@ def test_diff_widens_integers_and_compares_doubles_by_value(spark):
     assert diff.count() == 0
 
 
+def test_large_integers_differ_from_doubles_that_round_to_them(spark):
+    whole = spark.createDataFrame([(1,), (2**53 + 1,), (None,)], "n bigint")
+    rounded = spark.createDataFrame([(1.0,), (2.0**53,), (None,), (float("nan"),)], "n double")
+    assert sorted((r.left_count, r.right_count) for r in table_diff(whole, rounded).collect()) == [(0, 1), (0, 1), (1, 0)]
+
+
 def test_diff_accepts_nested_and_map_columns(spark):
     schema = "id int, s struct<a:int,b:array<string>>, m map<string,int>"
     left = spark.createDataFrame([(1, (1, ["x"]), {"a": 1, "b": 2})], schema)
