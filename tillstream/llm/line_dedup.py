@@ -177,7 +177,7 @@ def document_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(F.col(text).cast("string").alias("text")).mapInArrow(keys, "key binary").groupBy("key").agg(F.count("*").alias("n_docs"))
 
 
-def remove_common_lines(docs: DataFrame, index: LineIndex, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_common_lines(docs: DataFrame, index: LineIndex, doc_id: str = "doc_id", text: str = "text", keep_first: bool = False) -> DataFrame:
     """Drop, in every document, all lines that the index counts in ``min_docs``
     documents or more; the other lines stay as they are.
 
@@ -186,6 +186,10 @@ def remove_common_lines(docs: DataFrame, index: LineIndex, doc_id: str = "doc_id
     replaced.  A null or empty text is one empty line and gives an empty text.
     Blank lines always stay.  Rows may repeat an id or have none.
 
+    With ``keep_first`` a common line stays in the document of smallest id
+    that holds it, so no line is lost from the whole.  Rows that share an id
+    are one document here, and those without one come last.
+
     Filters that take up to ``BROADCAST_BYTES`` together go to every task and
     tell at once which lines can't be common; above that size all lines take
     the exact check, a join with the counts.
@@ -202,7 +206,7 @@ def remove_common_lines(docs: DataFrame, index: LineIndex, doc_id: str = "doc_id
         for some, data, offsets in slices(batches):
             raw, ends = data.tobytes(), offsets.tolist()
             keys = [[key for key in set(line_keys(raw[a:b])) if key] for a, b in zip(ends[:-1], ends[1:])]
-            ids, flat = np.repeat(some.column("id").to_numpy(), [len(k) for k in keys]), [key for some_keys in keys for key in some_keys]
+            row, flat = np.repeat(np.arange(len(keys)), [len(k) for k in keys]), [key for some_keys in keys for key in some_keys]
             if held is not None:
                 pairs = _pairs(flat)
                 shard, common = shard_of(pairs, shards), np.zeros(len(flat), bool)
@@ -210,11 +214,16 @@ def remove_common_lines(docs: DataFrame, index: LineIndex, doc_id: str = "doc_id
                     at = np.flatnonzero(shard == number)
                     common[at] = found.holds(pairs[at])
                 at = np.flatnonzero(common)
-                ids, flat = ids[at], [flat[i] for i in at.tolist()]
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(flat, pa.binary())], ["id", "key"])
+                row, flat = row[at], [flat[i] for i in at.tolist()]
+            yield pa.RecordBatch.from_arrays([some.column("id").take(pa.array(row)), pa.array(flat, pa.binary())], ["id", "key"])
 
     common = index.counts.where(F.col("n_docs") >= index.min_docs).select("key")
-    drops = rows.select("id", "text").mapInArrow(suspects, "id long, key binary").join(common, "key").groupBy("id").agg(F.collect_set("key").alias("keys"))
+    if keep_first:
+        named = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
+        first = named.mapInArrow(suspects, f"id {named.schema['id'].dataType.simpleString()}, key binary").groupBy("key").agg(F.min("id").alias("first"))
+        common = materialize(common.join(first, "key").select("key", F.coalesce(F.xxhash64("first"), F.lit(0)).alias("first")))
+    held = rows.select("id", "text").mapInArrow(suspects, "id long, key binary").join(common, "key")
+    drops = (held.where("id != first") if keep_first else held).groupBy("id").agg(F.collect_set("key").alias("keys"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some, data, offsets in slices(batches):
