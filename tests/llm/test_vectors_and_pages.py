@@ -23,6 +23,25 @@ def test_article_text_without_what_surrounds_it(spark):
     assert [tuple(r) for r in found.collect()] == [(1, article), (1, article), (2, ""), (3, ""), (4, rows[3][1])]
 
 
+def test_articles_in_layout_wrappers_and_after_an_open_head():
+    # Made-up pages.
+    tree, text = html_text.block_tree(), "The harbour was quiet when the first boats came back with their fish, and nobody spoke for a while."
+    story, teaser = f"<article><p>{text}</p></article>", "<article><p>Ten more stories about boats and the people who sail them</p></article>"
+    side = f'<div class="sidebar">{teaser}</div>'
+    for page in (
+        f'<body><div class="layout has-sidebar">{story}{side}</div>',
+        f'<body><main><div class="layout has-sidebar">{story}{side}</div></main>',
+        f'<body><div id="page" class="menu-open">{story}{side}</div>',
+        f'<body><div class="content-sidebar-wrap"><main><p>{text}</p></main>{side}</div>',
+        f"<body><div><p>{text}</p></div>{side}",
+        f'<body><div><p>{text}</p></div><div class="comments">{teaser * 5}</div>',
+        f"<html><head><title>No</title><meta charset=utf-8><body>{story}",
+        f"<html><head><title>No</title><style>p{{}}</style>{story}",
+        f"<html><head><title>No</title><script>var x</script>{text}",
+    ):
+        assert html_text.main_text(page, tree) == text, page
+
+
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_neighbours, "BLOCK_ROWS", 700)
     rng = np.random.default_rng(2)

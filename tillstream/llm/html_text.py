@@ -26,6 +26,8 @@ INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text a reader never sees as prose.
 HIDDEN = set("script style head title noscript template svg math iframe object select option textarea button datalist".split())
+# Elements that leave the page's head open.
+IN_HEAD = set("base link meta noscript script style template title".split())
 # Elements around the article, and the words that mark such a place in a class or id.
 AROUND = set("nav footer aside form menu dialog address".split())
 AROUND_WORDS = set(
@@ -33,6 +35,12 @@ AROUND_WORDS = set(
     " gdpr masthead menu modal nav navbar navigation newsletter notice popup promo promotion recommended related replies respond share sharing sidebar"
     " signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+# Those of them whose places hold articles of other people or other pages.
+OTHERS_WORDS = set("comment comments disqus promo promotion recommended related replies respond sponsor sponsored widget".split())
+# Names that tell how the parts of a page are arranged, as "has-sidebar" and "sidebar-layout" do, and not what an element is.
+ARRANGED = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_]\S*|\S*[a-z]-layout(?!\S)")
+# Counts more than any number of marked elements around a place.
+FIRM = 1 << 20
 
 # Blocks labelled by hand: 1 for article text; words and link density (%) of the
 # block, of the one before and of the one after; whether an element around it
@@ -102,13 +110,16 @@ LABELLED_BLOCKS = """
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, words in links, frame, in article) block by block."""
+    """Collects (text, words in links, frame, in article, wrappers) block by
+    block.  An article inside elements that only their names mark as frame may
+    be the page's own in a layout wrapper: ``wrappers`` counts these elements,
+    and ``frame`` starts anew in it."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool, bool, bool]] = []
-        self.state = (False, False, False, False)
-        self.blocks: list[tuple[str, int, bool, bool]] = []
+        self.open: list[tuple[str, bool, int, bool, int, bool]] = []
+        self.state = (False, 0, False, 0, False)
+        self.blocks: list[tuple[str, int, bool, bool, int]] = []
         self.has_article = False
         self.text: list[str] = []
         self.linked: list[str] = []
@@ -116,22 +127,33 @@ class _Blocks(HTMLParser):
     def _end_block(self) -> None:
         if self.text:
             if words := "".join(self.text).split():
-                self.blocks.append((" ".join(words), len("".join(self.linked).split()), self.state[1], self.state[2]))
+                self.blocks.append((" ".join(words), len("".join(self.linked).split()), self.state[1] > 0, self.state[2], self.state[3]))
             self.text, self.linked = [], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or tag not in IN_HEAD and self.open and self.open[-1][0] == "head":
+            self.handle_endtag("head")
         if tag not in INLINE:
             self._end_block()
         if tag in EMPTY:
             return
-        hidden, frame, article, link = self.state
+        hidden, frame, article, wrappers, link = self.state
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
-        marks = set(re.split(r"[^a-z]+", " ".join(named.values()).lower())) if named else set()
-        frame = frame or tag in AROUND or tag == "header" and not article or tag not in ("html", "body", "article", "main") and bool(marks & AROUND_WORDS)
-        article = article or tag in ("article", "main")
-        self.has_article |= article and not frame
+        marks = set(re.split(r"[^a-z]+", ARRANGED.sub(" ", " ".join(named.values()).lower()))) if named else set()
+        if tag in ("html", "body", "article", "main"):
+            marks = set()
+        if tag in AROUND or tag == "header" and not article or marks & OTHERS_WORDS:
+            frame += FIRM
+        elif marks & AROUND_WORDS:
+            frame += 1
+        if tag in ("article", "main") and not article:
+            article = True
+            if frame < FIRM:
+                # A page has one main element, so what is around it is layout.
+                wrappers, frame = frame if tag == "article" else 0, 0
+                self.has_article |= not wrappers
         self.open.append((tag, *self.state))
-        self.state = (hidden or tag in HIDDEN or "hidden" in named, frame, article, link or tag == "a")
+        self.state = (hidden or tag in HIDDEN or "hidden" in named, frame, article, wrappers, link or tag == "a")
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -145,9 +167,11 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
         if not self.state[0]:
             self.text.append(data)
-            self.linked.append(data if self.state[3] else " ")
+            self.linked.append(data if self.state[4] else " ")
 
 
 def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
@@ -164,7 +188,13 @@ def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
     own = np.column_stack([words, density])
     edge = np.zeros((1, 2))
     place = [2 if b[3] else 0 if page.has_article else 1 for b in page.blocks]
-    return [b[0] for b in page.blocks], np.hstack([own, np.vstack([edge, own[:-1]]), np.vstack([own[1:], edge]), np.column_stack([[b[2] for b in page.blocks], place])])
+    frame, wrappers = (np.array([b[i] for b in page.blocks], int) for i in (2, 4))
+    # Wrapped articles are the page's own if it has no other and they hold most of its text; those in more wrappers stand in a part of the layout.
+    inner = (frame == 0) & (wrappers == wrappers[wrappers > 0].min(initial=FIRM))
+    if page.has_article or words[inner].sum() <= words[(frame == 0) & (wrappers == 0)].sum():
+        inner[:] = False
+    frame[(wrappers > 0) & ~inner] = 1
+    return [b[0] for b in page.blocks], np.hstack([own, np.vstack([edge, own[:-1]]), np.vstack([own[1:], edge]), np.column_stack([frame, place])])
 
 
 @dataclass(frozen=True)
