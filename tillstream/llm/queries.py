@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import byte_bpe, decontamination, html_text, line_dedup, near_neighbours, quality, sharding, simhash, substring_dedup, token_counts
+from tillstream.llm import byte_bpe, decontamination, html_text, line_dedup, near_neighbours, personal_data, quality, sharding, simhash, substring_dedup, token_counts
 from tillstream.plans.table_jobs import read_table
 
 
@@ -94,3 +94,20 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item."""
     return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: how much of each kind is known by its
+    form, a digest of these places, and all places found."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    names = F.array(*map(F.lit, personal_data.KINDS))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
+
+    def number_of(kind: int) -> Column:
+        return F.size(F.filter(known, lambda s: s["kind"] == kind)).cast("long")
+
+    known = F.filter("spans", lambda s: s["known"])
+    counts = [number_of(kind).alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(joined(known).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
