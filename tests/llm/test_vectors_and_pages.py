@@ -1,5 +1,7 @@
 """Nearest vectors against brute force, and page texts."""
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -42,6 +44,29 @@ def test_articles_in_layout_wrappers_and_after_an_open_head():
         assert html_text.main_text(page, tree) == text, page
 
 
+def test_words_and_links_decide_inside_the_page():
+    # Made-up pages.
+    tree, text = html_text.block_tree(), "The harbour was quiet when the first boats came back with their fish, and nobody spoke for a while."
+    links = "<ul><li><a href=/a>Home</a><li><a href=/b>News</a><li><a href=/c>Sport</a></ul>"
+    for page, want in {
+        "<body><h1>Big news</h1><p>It rained.</p>": "Big news It rained.",
+        f"<body>{links}<h1>Big news</h1><p>{text}</p><p>More soon.</p>": f"Big news {text} More soon.",
+        f"<body><h2>Fish</h2><p>{text}</p>{links}": f"Fish {text}",
+        f"<article><h1>Fish</h1><p>{text}</p>{links}<p>{text}</p></article>": f"Fish {text} {text}",
+        f"<article>{links}<h1>Fish</h1><p>{text}</p></article>": f"Fish {text}",
+        f"<article><p>{text}</p><p>See</p><p><a href=/r>the full report</a></p><p>{text}</p></article>": f"{text} See the full report {text}",
+    }.items():
+        assert html_text.main_text(page, tree) == want, page
+
+
+def test_broken_markup_takes_time_in_proportion():
+    tree, n = html_text.block_tree(), 30_000
+    for page in ("<div>" * n + "</p>" * n, "<a " * n, "<!-- " * n, "<i><p>" + "<b>" * n + "</i>" * n, '<a href="' * n + ">", "<b>" * n + "</i>" * n, "<" * n):
+        start = time.perf_counter()
+        html_text.main_text(page, tree)
+        assert time.perf_counter() - start < 10, page[:10]
+
+
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_neighbours, "BLOCK_ROWS", 700)
     rng = np.random.default_rng(2)

@@ -8,6 +8,7 @@ around it, and a small decision tree says whether it is part of the article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -39,6 +40,7 @@ AROUND_WORDS = set(
 OTHERS_WORDS = set("comment comments disqus promo promotion recommended related replies respond sponsor sponsored widget".split())
 # Names that tell how the parts of a page are arranged, as "has-sidebar" and "sidebar-layout" do, and not what an element is.
 ARRANGED = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_]\S*|\S*[a-z]-layout(?!\S)")
+TAG_OPENS = re.compile(r"<[A-Za-z/!?]")
 # Counts more than any number of marked elements around a place.
 FIRM = 1 << 20
 
@@ -64,7 +66,27 @@ LABELLED_BLOCKS = """
 1   6   0  130   0    5   0  0 2
 1  15  20   12   0   10   0  0 2
 1  70   0    6 100    3 100  0 2
-1   4 100    4 100    4 100  0 2
+1   4 100   60   0   52   0  0 2
+1   8 100    0   0   40   0  0 2
+1   2   0    1   0    0   0  0 2
+1   2   0    0   0    2   0  0 2
+1   4   0    3 100   50   0  0 2
+1   1   0    1   0    3 100  0 2
+1   2   0   30   0    2 100  0 2
+1   9   0    4   0    1 100  0 2
+1  14   0   60   0    1 100  0 2
+1  40   0   25   0    2 100  0 2
+0   1 100   12   0    1 100  0 2
+0   1 100   36   0    1 100  0 2
+0   3 100   80   0    4 100  0 2
+0   6 100    0   0    5 100  0 2
+0   1 100    1 100    1 100  0 2
+0   1 100    1 100   40   0  0 2
+0   2 100    5   0    3 100  0 2
+0   3 100    2 100    4 100  0 2
+0   4 100    4 100    4 100  0 2
+0   4 100    5 100   55   0  0 2
+0   2 100    3 100    0   0  0 2
 1  25   0    3   0    2   0  0 2
 0   1 100    0   0    1 100  1 0
 0   2 100    1 100    2 100  1 0
@@ -100,8 +122,19 @@ LABELLED_BLOCKS = """
 0   3 100    2 100    9   0  0 1
 0  10  80   48   0    4 100  0 1
 0  14  60    3 100    3 100  0 1
+1   2   0    0   0   72   0  0 1
+1   2   0    3 100   64   0  0 1
+1   2   0    2 100    2   0  0 1
+1   2   0    0   0    2   0  0 1
+1   2   0    2   0    0   0  0 1
+1   3   0   55   0   61   0  0 1
+1   1   0   48   0   22   0  0 1
+1   5   0    2   0   90   0  0 1
+1   6   0   80   0    0   0  0 1
+1   4   0   35   0    3 100  0 1
 0   5   0    4 100    3 100  0 1
-0   4   0    3 100    0   0  0 1
+0   1   0    2 100    2 100  0 1
+0   2   0    1 100    1 100  0 1
 0   6  50    5   0    0   0  0 1
 0  44   0   60   0    5   0  1 1
 0  90   2   44   0   30   0  1 1
@@ -118,6 +151,9 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int, bool, int, bool]] = []
+        # How many of each are open: block elements, and inline ones inside each of them.
+        self.blocks_open: Counter[str] = Counter()
+        self.inline_open: list[Counter[str]] = [Counter()]
         self.state = (False, 0, False, 0, False)
         self.blocks: list[tuple[str, int, bool, bool, int]] = []
         self.has_article = False
@@ -153,18 +189,28 @@ class _Blocks(HTMLParser):
                 wrappers, frame = frame if tag == "article" else 0, 0
                 self.has_article |= not wrappers
         self.open.append((tag, *self.state))
+        if tag in INLINE:
+            self.inline_open[-1][tag] += 1
+        else:
+            self.blocks_open[tag] += 1
+            self.inline_open.append(Counter())
         self.state = (hidden or tag in HIDDEN or "hidden" in named, frame, article, wrappers, link or tag == "a")
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_block()
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                self.state = self.open[at][1:]
-                del self.open[at:]
-                break
-            if tag in INLINE and self.open[at][0] not in INLINE:
-                break
+        # An inline element ends only inside the block that it began in.
+        if not (self.inline_open[-1] if tag in INLINE else self.blocks_open)[tag]:
+            return
+        closed = ""
+        while closed != tag:
+            closed, *state = self.open.pop()
+            if closed in INLINE:
+                self.inline_open[-1][closed] -= 1
+            else:
+                self.blocks_open[closed] -= 1
+                self.inline_open.pop()
+        self.state = tuple(state)
 
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1][0] == "head" and data.strip():
@@ -178,7 +224,9 @@ def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
     """The texts of a page's blocks, and a row of features for each, in the
     order of ``LABELLED_BLOCKS``."""
     page = _Blocks()
-    page.feed(html)
+    # A tag that is cut off at the end of the page is no text, nor is what follows it.
+    closed = html.rfind(">") + 1
+    page.feed(html[:closed] + TAG_OPENS.split(html[closed:], maxsplit=1)[0])
     page.close()
     page._end_block()
     if not page.blocks:
