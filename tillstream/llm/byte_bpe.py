@@ -25,7 +25,7 @@ from tillstream.llm.text import slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.int64(2**62)
 CACHED_PIECES = 300_000
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 1 << 20
 
 
 class Vocabulary:
@@ -60,7 +60,7 @@ class Vocabulary:
             if piece and not out[i]:
                 by_size.setdefault((len(piece) - 1).bit_length(), []).append(i)
         for bits, rows in by_size.items():
-            step = max(1, (1 << 19) >> bits)
+            step = max(1, (1 << 17) >> bits)
             for at in range(0, len(rows), step):
                 some = rows[at : at + step]
                 for i, ids in zip(some, self._merge([pieces[i] for i in some], 1 << bits)):
@@ -113,9 +113,9 @@ class Vocabulary:
 
 
 @lru_cache(2)
-def _vocabulary(rank_lines: bytes) -> tuple[Vocabulary, dict[str, bytes]]:
-    """A worker process builds the vocabulary once and keeps what it encodes."""
-    return Vocabulary(rank_lines), {}
+def _vocabulary(rank_lines: bytes) -> Vocabulary:
+    """A worker process builds the vocabulary once."""
+    return Vocabulary(rank_lines)
 
 
 def read_file(docs: DataFrame, path: str) -> bytes:
@@ -135,7 +135,7 @@ def encode(docs: DataFrame, rank_file: str, doc_id: str = "doc_id", text: str =
     rank_lines = docs.sparkSession.sparkContext.broadcast(read_file(docs, rank_file))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, known = _vocabulary(rank_lines.value)
+        vocabulary, known = _vocabulary(rank_lines.value), {}
         find = regex.compile(pattern).findall
         for rows, data, offsets in slices(batches, limit=SLICE_BYTES):
             raw = data.tobytes()
@@ -157,7 +157,7 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     rank_lines = encoded.sparkSession.sparkContext.broadcast(read_file(encoded, rank_file))
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _vocabulary(rank_lines.value)[0].tokens.__getitem__
+        token = _vocabulary(rank_lines.value).tokens.__getitem__
         for rows, data, offsets in slices(batches, "ids"):
             ids, ends = data.view("<u4") if len(data) else np.zeros(0, "<u4"), (offsets // 4).tolist()
             texts = [b"".join(map(token, ids[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:])]
