@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import base64
 import urllib.parse
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -124,17 +125,11 @@ def read_file(docs: DataFrame, path: str) -> bytes:
     return bytes(docs.sparkSession.read.format("binaryFile").load(shown).select("content").first()[0])
 
 
-def encode(docs: DataFrame, rank_file: str, doc_id: str = "doc_id", text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Token ids of every whole text.
+Batches = Iterator[pa.RecordBatch]
 
-    Returns ``doc_id`` and ``ids``, a binary of little-endian unsigned 32-bit
-    integers.  A null or empty text has no ids; repeated rows each give a row;
-    other columns are not read.  ``rank_file`` has a base64 token and its rank
-    per line; its size is that of one vocabulary, and each task holds it.
-    """
-    rank_lines = docs.sparkSession.sparkContext.broadcast(read_file(docs, rank_file))
 
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encoder(rank_lines: Broadcast, pattern: str) -> Callable[[Batches], Batches]:
+    def encode_batches(batches: Batches) -> Batches:
         vocabulary, known = _vocabulary(rank_lines.value), {}
         find = regex.compile(pattern).findall
         for rows, data, offsets in slices(batches, limit=SLICE_BYTES):
@@ -148,15 +143,11 @@ def encode(docs: DataFrame, rank_file: str, doc_id: str = "doc_id", text: str =
             ids = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")).mapInArrow(encode_batches, f"doc_id {docs.schema[doc_id].dataType.simpleString()}, ids binary")
-
+    return encode_batches
 
-def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
-    """The output of ``encode`` with ``bytes``, the UTF-8 text that the ids
-    stand for.  Null ids give null."""
-    rank_lines = encoded.sparkSession.sparkContext.broadcast(read_file(encoded, rank_file))
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decoder(rank_lines: Broadcast) -> Callable[[Batches], Batches]:
+    def decode_batches(batches: Batches) -> Batches:
         token = _vocabulary(rank_lines.value).tokens.__getitem__
         for rows, data, offsets in slices(batches, "ids"):
             ids, ends = data.view("<u4") if len(data) else np.zeros(0, "<u4"), (offsets // 4).tolist()
@@ -164,5 +155,39 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
             texts = pa.array(texts, pa.binary(), mask=rows.column("ids").is_null().to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("ids"), texts], ["doc_id", "ids", "bytes"])
 
+    return decode_batches
+
+
+def _texts(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, str]:
+    """The two columns that are read, and the type of the id."""
+    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")), docs.schema[doc_id].dataType.simpleString()
+
+
+def encode(docs: DataFrame, rank_file: str, doc_id: str = "doc_id", text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Token ids of every whole text.
+
+    Returns ``doc_id`` and ``ids``, a binary of little-endian unsigned 32-bit
+    integers.  A null or empty text has no ids; repeated rows each give a row;
+    other columns are not read.  ``rank_file`` has a base64 token and its rank
+    per line; its size is that of one vocabulary, and each task holds it.
+    """
+    rank_lines = docs.sparkSession.sparkContext.broadcast(read_file(docs, rank_file))
+    texts, kind = _texts(docs, doc_id, text)
+    return texts.mapInArrow(_encoder(rank_lines, pattern), f"doc_id {kind}, ids binary")
+
+
+def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
+    """The output of ``encode`` with ``bytes``, the UTF-8 text that the ids
+    stand for.  Null ids give null."""
+    rank_lines = encoded.sparkSession.sparkContext.broadcast(read_file(encoded, rank_file))
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(decode_batches, f"doc_id {kind}, ids binary, bytes binary")
+    return encoded.select("doc_id", "ids").mapInArrow(_decoder(rank_lines), f"doc_id {kind}, ids binary, bytes binary")
+
+
+def encode_and_decode(docs: DataFrame, rank_file: str, doc_id: str = "doc_id", text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """What ``decode`` gives for the output of ``encode``, in one pass of one
+    worker, which holds one vocabulary and a slice of the ids at a time."""
+    rank_lines = docs.sparkSession.sparkContext.broadcast(read_file(docs, rank_file))
+    encode_batches, decode_batches = _encoder(rank_lines, pattern), _decoder(rank_lines)
+    texts, kind = _texts(docs, doc_id, text)
+    return texts.mapInArrow(lambda batches: decode_batches(encode_batches(batches)), f"doc_id {kind}, ids binary, bytes binary")

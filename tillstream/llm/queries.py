@@ -27,7 +27,7 @@ def encode_and_decode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count, and digests of the ids and of the text decoded from them,
     for every document."""
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(read_table(spark, folder, "documents"), ranks), ranks)
+    decoded = byte_bpe.encode_and_decode(read_table(spark, folder, "documents"), ranks)
     return decoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
