@@ -11,7 +11,7 @@ from tillstream.plans.invoices import flatten_invoice_records, notifications_of_
 from tillstream.plans.words import word_count
 from tillstream.schemas import FLAT_LINE_SCHEMA, RECORD_SCHEMA, TYPED_LINE_SCHEMA
 from tillstream.sources.files import line_stream, parquet_stream
-from tillstream.streaming.queries import AVAILABLE_NOW, latest_snapshot, run_to_end, start
+from tillstream.streaming.queries import AVAILABLE_NOW, latest_changes, latest_snapshot, read_together, run_to_end, start, start_snapshots, start_together
 
 
 def land_parquet(spark, df, folder, name, mtime):
@@ -262,3 +262,48 @@ def test_staged_multi_query_runs_continuously(spark, tmp_path):
             q.stop()
     assert spark.read.schema("key string, value string").json(f"{root}/notes").count() == 2
     assert spark.read.schema(FLAT_LINE_SCHEMA).json(f"{root}/flat").count() == 2
+
+
+def test_merged_changes_are_read_in_place_of_many_batches(spark, tmp_path):
+    out, rows = f"{tmp_path}/out", {}
+    for i in range(11):
+        changed = {f"k{i % 5}": i, f"n{i}": None, None: i}
+        rows |= changed
+        land_parquet(spark, spark.createDataFrame(list(changed.items()), "key string, n int"), f"{tmp_path}/in", f"{i:02d}.parquet", 1_000_000 + i)
+    changes = parquet_stream(spark, f"{tmp_path}/in", spark.read.parquet(f"{tmp_path}/in").schema, max_files_per_trigger=1)
+    run_to_end(start_snapshots(changes, "changes", out, f"{tmp_path}/ck", AVAILABLE_NOW, "append", keys=["key"], merge_every=3))
+    opened = lambda: {f.split("/")[-2] for f in latest_changes(spark, out, ["key"]).inputFiles()}
+    assert {r.key: r.n for r in latest_changes(spark, out, ["key"]).collect()} == rows
+    assert opened() == {"merged=0-8", "batch_id=9", "batch_id=10"}
+    # A merge that was cut off is left out.
+    os.remove(f"{out}/merged=0-8/_SUCCESS")
+    assert {r.key: r.n for r in latest_changes(spark, out, ["key"]).collect()} == rows
+    assert opened() == {"merged=0-2", "merged=3-5", "merged=6-8", "batch_id=9", "batch_id=10"}
+
+
+def test_outputs_of_one_read_agree_after_a_failure_between_them(spark, tmp_path):
+    land_parquet(spark, typed_lines(spark, 0, ["a", "b"]), f"{tmp_path}/in", "1.parquet", 1_000_000)
+    broken = []
+
+    def run():
+        def second(df):
+            if broken:
+                raise RuntimeError("stopped between the outputs")
+            return df.select(F.upper("value").alias("value"))
+
+        lines = parquet_stream(spark, f"{tmp_path}/in", TYPED_LINE_SCHEMA, max_files_per_trigger=1)
+        return start_together(lines, "both", {"one": (lambda df: df.select("value"), "json"), "two": (second, "parquet")}, f"{tmp_path}/out", f"{tmp_path}/ck", AVAILABLE_NOW)
+
+    def held():
+        return [sorted(r.value for r in read_together(spark, f"{tmp_path}/out", name, "value string", fmt).collect()) for name, fmt in (("one", "json"), ("two", "parquet"))]
+
+    assert held() == [[], []]
+    run_to_end(run())
+    land_parquet(spark, typed_lines(spark, 10, ["c"]), f"{tmp_path}/in", "2.parquet", 2_000_000)
+    broken.append(True)
+    with pytest.raises(Exception, match="between the outputs"):
+        run_to_end(run())
+    assert held() == [["a", "b"], ["A", "B"]]
+    broken.clear()
+    run_to_end(run())
+    assert held() == [["a", "b", "c"], ["A", "B", "C"]]

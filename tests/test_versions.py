@@ -3,14 +3,17 @@
 import json
 from datetime import datetime, timedelta, timezone
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import duck_views
 from tests.helpers import bag
 from tillstream.plans import stream_jobs, table_jobs, versions
+from tillstream.plans.ledger import ENTRY_SCHEMA, new_versions
 from tillstream.schemas import RECORD_SCHEMA
 from tillstream.sources.files import parquet_stream
-from tillstream.streaming.queries import AVAILABLE_NOW, latest_changes, latest_snapshot, run_to_end
+from tillstream.streaming.queries import AVAILABLE_NOW, latest_changes, run_to_end
 
 START = datetime(2026, 3, 5, tzinfo=timezone.utc)
 MS = int(START.timestamp() * 1000)
@@ -62,8 +65,18 @@ def test_the_latest_version_stays_whatever_comes_later(spark, run):
     }
 
 
-def test_a_correction_takes_its_points_to_the_new_card(spark, run):
-    balances = latest_snapshot(spark, run(stream_jobs.loyalty_balances_job)).collect()
+def test_a_correction_takes_its_points_to_the_new_card(spark, run, tmp_path):
+    entries = spark.read.parquet(run(stream_jobs.loyalty_ledger_job)).withColumn("part", F.col("offset") > 5)
+    posted = sorted((r.offset, r.entry, r.CustomerCardNo, round(r.points, 9)) for r in entries.collect())
+    assert posted == [
+        (0, "earned", "c1", 20.0), (1, "earned", "c2", 10.0), (2, "earned", "c3", 2.0),
+        (7, "earned", "c1", 12.0), (7, "taken_back", "c2", -10.0), (9, "earned", "c4", 0.0), (10, "earned", "c4", 0.0), (10, "taken_back", "c4", 0.0),
+    ]
+    for part in (False, True):
+        entries.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = parquet_stream(spark, f"{tmp_path}/in", ENTRY_SCHEMA)
+        run_to_end(stream_jobs.loyalty_balances_job(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint", AVAILABLE_NOW))
+    balances = stream_jobs.loyalty_balances_table(spark, f"{tmp_path}/out").collect()
     assert {r.CustomerCardNo: (r.invoices, round(r.points, 9)) for r in balances} == {"c1": (2, 32.0), "c3": (1, 2.0), "c4": (1, 0.0)}
 
 
@@ -92,3 +105,21 @@ def test_balances_and_hours_match_sql(spark, request, folder):
         rel = con.sql(statement)
         assert rel.columns == df.columns
         assert bag(df.collect()) == bag(rel.fetchall())
+
+
+def test_only_versions_that_became_current_are_kept():
+    rows = pd.DataFrame([(5, "t", 0, 5, 30), (1, "t", 0, 1, 10), (2, "t", 0, 2, 10), (3, "t", 0, 3, 20), (4, "t", 0, 4, 15)], columns=["sent", "topic", "partition", "offset", "created"])
+    assert new_versions(rows, 5)["offset"].tolist() == [1, 3, 5]
+    assert new_versions(rows, 20)["offset"].tolist() == [5]
+    assert new_versions(rows, 30).empty
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_ledger_matches_sql(spark, request, folder, tmp_path):
+    path = request.getfixturevalue(folder)
+    records = table_jobs.read_table(spark, path, "invoice_messages").repartitionByRange(4, "timestamp", "topic", "partition", "offset")
+    records.write.parquet(f"{tmp_path}/in")
+    stream = parquet_stream(spark, f"{tmp_path}/in", RECORD_SCHEMA)
+    run_to_end(stream_jobs.loyalty_ledger_job(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint", AVAILABLE_NOW))
+    found, rel = spark.read.parquet(f"{tmp_path}/out"), duck_views(path).sql(table_jobs.LOYALTY_LEDGER_SQL)
+    assert rel.columns == found.columns and bag(found.collect()) == bag(rel.fetchall())

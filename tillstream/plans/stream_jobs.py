@@ -26,7 +26,8 @@ from tillstream.plans.invoices import (
     notification_records,
     notifications_of_records,
 )
-from tillstream.plans.versions import BALANCE_SCHEMA, latest_versions, loyalty_balances, timely_invoices
+from tillstream.plans.ledger import card_balances, ledger_entries
+from tillstream.plans.versions import latest_versions, timely_invoices
 from tillstream.plans.words import line_and_word_estimate, word_count
 from tillstream.schemas import INVOICE_SCHEMA, RECORD_SCHEMA
 from tillstream.sources.files import json_stream, parquet_stream
@@ -38,10 +39,12 @@ from tillstream.streaming.queries import (
     EVERY_MINUTE,
     Sink,
     fan_out,
+    latest_changes,
     run_to_end,
     start,
     start_batches,
     start_snapshots,
+    start_together,
 )
 
 
@@ -156,6 +159,17 @@ def invoice_multi_query(
     return fan_out(records, branches, checkpoint_root)
 
 
+def invoice_outputs_together_job(
+    records: DataFrame, folder: str, checkpoint: str, trigger: Mapping[str, object] = ASAP, carry: tuple[str, ...] = ()
+) -> StreamingQuery:
+    """The two outputs from one read of the records, as JSON-lines files.  A
+    batch shows in both or in neither; read them with ``read_together`` as
+    ``notifications`` and ``flat_lines``."""
+    sink = json_files_sink("")
+    outputs = {name: (transform, "json") for name, (transform, _) in invoice_branches(sink, sink, carry).items()}
+    return start_together(records, "invoice_outputs", outputs, folder, checkpoint, trigger)
+
+
 def lines_per_record(notifications: DataFrame, flat_lines: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Audit of the two-output job: each notification with the number of
     flat lines written for the same record (0 when none), matched on the
@@ -285,21 +299,30 @@ def latest_versions_job(
     """The current version of every invoice.  Each batch writes only the
     invoices it touched; read the table with ``latest_changes`` by
     InvoiceNumber."""
-    return start_snapshots(latest_versions(records), "latest_versions", folder, checkpoint, trigger, "update")
+    return start_snapshots(latest_versions(records), "latest_versions", folder, checkpoint, trigger, "update", keys=["InvoiceNumber"])
+
+
+def loyalty_ledger_job(
+    records: DataFrame, folder: str, checkpoint: str, trigger: Mapping[str, object] = EVERY_MINUTE, rate: float = LOYALTY_RATE
+) -> StreamingQuery:
+    """Every change of a card's points, appended to Parquet files exactly once.
+    The state holds each invoice's current time, card and points only."""
+    return start(ledger_entries(records, rate), "loyalty_ledger", parquet_files_sink(folder, trigger), checkpoint)
 
 
 def loyalty_balances_job(
-    records: DataFrame, folder: str, checkpoint: str, trigger: Mapping[str, object] = EVERY_MINUTE
+    entries: DataFrame, folder: str, checkpoint: str, trigger: Mapping[str, object] = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Balance of every customer card after each batch; read it with
-    ``latest_snapshot``.
+    """Balance of every customer card from a stream of ledger entries, such as
+    the folder that ``loyalty_ledger_job`` fills.  A batch sums and writes only
+    the cards it touched; read the table with ``loyalty_balances_table``."""
+    return start_snapshots(card_balances(entries), "loyalty_balances", folder, checkpoint, trigger, "update", keys=["CustomerCardNo"])
 
-    The state holds each invoice's card and total only.  Balances are summed
-    anew from it, so a correction that moves an invoice to another card takes
-    its points along.
-    """
-    current = latest_versions(records, BALANCE_SCHEMA)
-    return start_snapshots(current, "loyalty_balances", folder, checkpoint, trigger, summarize=loyalty_balances)
+
+def loyalty_balances_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The balances written by ``loyalty_balances_job``, of cards that have
+    current invoices."""
+    return latest_changes(spark, folder, ["CustomerCardNo"]).where("invoices > 0")
 
 
 def timely_invoices_job(
@@ -309,7 +332,8 @@ def timely_invoices_job(
     kept in the checkpoint, closed ones leave it.  Read them with
     ``latest_changes`` by InvoiceNumber, CreatedTime and record, and count them
     with ``invoices_per_store_hour``."""
-    return start_snapshots(timely_invoices(records, delay_hours), "timely_invoices", folder, checkpoint, trigger, "update")
+    keys = ["InvoiceNumber", "CreatedTime", "record"]
+    return start_snapshots(timely_invoices(records, delay_hours), "timely_invoices", folder, checkpoint, trigger, "update", keys=keys)
 
 
 def publish_table(records: DataFrame, sink: Sink) -> None:

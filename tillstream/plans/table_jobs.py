@@ -514,6 +514,29 @@ WHERE CustomerCardNo IS NOT NULL
 GROUP BY CustomerCardNo
 """
 
+# A version becomes current when it was created later than all that came before it.
+LOYALTY_LEDGER_SQL = f"""
+WITH {_CURRENT_INVOICES},
+delivered AS (
+    SELECT topic, "partition", "offset", "timestamp", InvoiceNumber, coalesce(CreatedTime, -(2::HUGEINT ** 63)::HUGEINT) AS created,
+           {_json_text('j', '$.CustomerCardNo')} AS card, coalesce({_json_double('j', '$.TotalAmount')} * CAST(0.2 AS DOUBLE), 0) AS points
+    FROM numbered WHERE InvoiceNumber IS NOT NULL
+),
+judged AS (
+    SELECT *, max(created) OVER (PARTITION BY InvoiceNumber ORDER BY "timestamp", topic, "partition", "offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+    FROM delivered
+),
+versions AS (
+    SELECT *, lag(card) OVER w AS old_card, lag(points) OVER w AS old_points
+    FROM judged WHERE newest IS NULL OR created > newest
+    WINDOW w AS (PARTITION BY InvoiceNumber ORDER BY "timestamp", topic, "partition", "offset")
+)
+SELECT topic, "partition", "offset", 'earned' AS entry, InvoiceNumber, card AS CustomerCardNo, points FROM versions WHERE card IS NOT NULL
+UNION ALL
+SELECT topic, "partition", "offset", 'taken_back', InvoiceNumber, old_card, -old_points FROM versions WHERE old_card IS NOT NULL
+"""
+
 BEST_SELLERS_PER_STORE_SQL = f"""
 WITH {_CURRENT_INVOICES},
 items AS (

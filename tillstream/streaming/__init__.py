@@ -10,10 +10,12 @@ from tillstream.streaming.queries import (
     fan_out,
     latest_changes,
     latest_snapshot,
+    read_together,
     run_to_end,
     start,
     start_batches,
     start_snapshots,
+    start_together,
     stop_all,
 )
 
@@ -26,9 +28,11 @@ __all__ = [
     "fan_out",
     "latest_changes",
     "latest_snapshot",
+    "read_together",
     "run_to_end",
     "start",
     "start_batches",
     "start_snapshots",
+    "start_together",
     "stop_all",
 ]

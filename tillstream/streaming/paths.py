@@ -27,3 +27,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 def has_entries(spark: SparkSession, path: str) -> bool:
     return bool(list_names(spark, path))
+
+
+def create(spark: SparkSession, path: str) -> None:
+    """Make an empty file, which appears at once; nothing changes if it exists."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        fs.create(hpath).close()

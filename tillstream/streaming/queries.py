@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.streaming import paths
@@ -117,6 +119,8 @@ def start_snapshots(
     output_mode: str = "complete",
     fmt: str = "parquet",
     summarize: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    keys: Sequence[str] = (),
+    merge_every: int = 8,
 ) -> StreamingQuery:
     """Write each batch's result whole to ``<folder>/batch_id=<id>``.
 
@@ -126,10 +130,21 @@ def start_snapshots(
     memory sinks), and a replayed batch overwrites its own folder.  Read them
     with ``latest_snapshot`` or ``latest_changes``.  ``summarize`` is applied
     to each batch's result before it is written.
+
+    With ``keys``, for update mode, every ``merge_every`` batches are merged into
+    one that holds the newest row of each key, as many of these into a larger
+    one, and so on.  A reader then opens a few folders per size, however many
+    batches were ever written, and a row is rewritten once per size.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         summarize(batch).write.mode("overwrite").format(fmt).save(f"{folder}/batch_id={batch_id}")
+        size = merge_every
+        while keys and (batch_id + 1) % size == 0:
+            spark, first = batch.sparkSession, batch_id + 1 - size
+            parts = _cover(spark, folder, first, batch_id, size // merge_every)
+            _newest(spark, folder, parts, keys, fmt).write.mode("overwrite").format(fmt).save(f"{folder}/merged={first}-{batch_id}")
+            size *= merge_every
 
     return start_batches(df, name, write, checkpoint, trigger, output_mode)
 
@@ -148,17 +163,80 @@ def latest_snapshot(spark: SparkSession, folder: str, fmt: str = "parquet") -> D
     return spark.read.format(fmt).load(f"{folder}/batch_id={_complete_batches(spark, folder)[-1]}")
 
 
-def latest_changes(spark: SparkSession, folder: str, keys: Sequence[str], fmt: str = "parquet") -> DataFrame:
-    """The whole table behind ``start_snapshots`` in update mode, whose
-    batches hold only the rows that changed: the newest row of each key."""
-    written = [f"{folder}/batch_id={i}" for i in _complete_batches(spark, folder)]
-    rows = spark.read.format(fmt).option("basePath", folder).load(written)
-    names = [c for c in rows.columns if c != "batch_id"]
+def _cover(spark: SparkSession, folder: str, first: int, last: int, largest: int | None = None) -> list[tuple[str, int]]:
+    """Folders, each with its last batch, that together hold the batches from
+    ``first`` to ``last``: complete merged ones of at most ``largest`` batches
+    where there are any, the largest first, and single batches elsewhere."""
+    names = paths.list_names(spark, folder)
+    spans = [tuple(map(int, n.split("=", 1)[1].split("-"))) for n in names if n.startswith("merged=")]
+    spans += [(i, i) for i in (int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))]
+    found, at = [], first
+    while at <= last:
+        starting = sorted((b for a, b in spans if a == at and b <= last and (largest is None or b - a < largest)), reverse=True)
+        for end in starting:
+            name = f"merged={at}-{end}" if end > at else f"batch_id={at}"
+            if paths.exists(spark, f"{folder}/{name}/_SUCCESS"):
+                found.append((f"{folder}/{name}", end))
+                at = end
+                break
+        at += 1
+    return found
+
+
+def _newest(spark: SparkSession, folder: str, parts: list[tuple[str, int]], keys: Sequence[str], fmt: str) -> DataFrame:
+    """The newest row of each key in ``parts``."""
+    rows = reduce(DataFrame.union, [spark.read.format(fmt).load(path).withColumn("_batch", F.lit(last)) for path, last in parts])
+    names = [c for c in rows.columns if c != "_batch"]
     values = F.struct(*[c for c in names if c not in keys])
-    newest = rows.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("newest"))
+    newest = rows.groupBy(*keys).agg(F.max_by(values, "_batch").alias("newest"))
     return newest.select(*[c if c in keys else F.col("newest")[c].alias(c) for c in names])
 
 
+def latest_changes(spark: SparkSession, folder: str, keys: Sequence[str], fmt: str = "parquet") -> DataFrame:
+    """The whole table behind ``start_snapshots`` in update mode, whose
+    batches hold only the rows that changed: the newest row of each key.
+    Merged batches are read in place of those that they hold."""
+    complete = _complete_batches(spark, folder)
+    return _newest(spark, folder, _cover(spark, folder, complete[0], complete[-1]), keys, fmt)
+
+
+def start_together(
+    df: DataFrame,
+    name: str,
+    outputs: Mapping[str, tuple[Callable[[DataFrame], DataFrame], str]],
+    folder: str,
+    checkpoint: str,
+    trigger: Mapping[str, object] = ASAP,
+) -> StreamingQuery:
+    """Feed one source to several outputs from a single read.
+
+    ``outputs`` maps a name to a transform and a file format.  A batch is read
+    once and written to ``<folder>/<name>/batch_id=<id>`` for each; its record in
+    ``<folder>/committed`` follows when all are complete.  ``read_together`` gives
+    committed batches only, so the outputs never disagree: a failure between two
+    of them leaves a batch that no reader sees and that a restart overwrites.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for output, (transform, fmt) in outputs.items():
+                transform(batch).write.mode("overwrite").format(fmt).save(f"{folder}/{output}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+        paths.create(batch.sparkSession, f"{folder}/committed/{batch_id}")
+
+    return start_batches(df, name, write, checkpoint, trigger)
+
+
+def read_together(spark: SparkSession, folder: str, output: str, schema: T.StructType | str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> DataFrame:
+    """All committed batches of one output of ``start_together``."""
+    batches = [f"{folder}/{output}/batch_id={i}" for i in paths.list_names(spark, f"{folder}/committed")]
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.format(fmt).schema(schema).options(**(options or {})).load(batches)
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with an ``availableNow`` trigger to finish;
     re-raise its failure."""
