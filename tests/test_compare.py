@@ -10,6 +10,7 @@ from tillstream.operators.compare import (
     schemas_equal,
     sort_all_columns,
     table_diff,
+    table_diff_by_checksum,
 )
 from tillstream.plans import table_jobs
 
@@ -139,3 +140,22 @@ def test_positions_are_gapless_when_no_exchange_is_reused(spark):
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
     assert tuple(found) == (200_000, 1, 200_000)
+
+
+def test_checksums_find_every_difference(spark):
+    kind = "a string, b string, n double, s struct<x:string,y:string>, l array<string>"
+    rows = [(f"k{i % 500}", None, i / 7, ("x", None), ["p", None]) for i in range(3000)]
+    left = spark.createDataFrame(rows, kind)
+    # Values that only moved to another field, copies that come or go, and zeros of either sign.
+    changed = [(None, "k3", 3 / 7, ("x", None), ["p", None]), ("k4", None, 4 / 7, (None, "x"), ["p", None]), ("k5", None, 5 / 7, ("x", None), [None, "p"]), (*rows[6][:2], -0.0, *rows[6][3:])]
+    right = spark.createDataFrame(rows[:3] + changed + rows[7:] + [rows[9], rows[9]], kind)
+    for bits, levels in ((12, 2), (2, 1), (2, 3)):
+        assert bag(table_diff_by_checksum(left, right, bits=bits, levels=levels).collect()) == bag(table_diff(left, right).collect())
+    assert table_diff_by_checksum(left, left).count() == table_diff_by_checksum(left.limit(0), right.limit(0)).count() == 0
+    assert table_diff_by_checksum(left, left.limit(0)).count() == table_diff(left, left.limit(0)).count()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_checksum_diff_of_reports_equals_the_plain_one(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert bag(table_jobs.diff_line_reports_by_checksum(spark, path).collect()) == bag(table_jobs.diff_line_reports(spark, path).collect())

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.operators.schema_drift import file_types, schema_changes
 from tillstream.operators.validation import quarantined_records, usable_records
 from tillstream.plans.invoices import (
     FLAT_DECODE_SCHEMA,
@@ -30,7 +31,8 @@ from tillstream.plans.ledger import card_balances, ledger_entries
 from tillstream.plans.versions import latest_versions, timely_invoices
 from tillstream.plans.words import line_and_word_estimate, word_count
 from tillstream.schemas import INVOICE_SCHEMA, RECORD_SCHEMA
-from tillstream.sources.files import json_stream, parquet_stream
+from tillstream.session import materialize
+from tillstream.sources.files import LINE_SCHEMA, file_stream, json_stream, parquet_stream
 from tillstream.sources.kafka import kafka_options
 from tillstream.streaming import paths
 from tillstream.streaming.queries import (
@@ -201,6 +203,38 @@ def file_batches_job(
     return start_batches(tagged, "file_batches", record, checkpoint, trigger)
 
 
+def schema_drift_job(
+    spark: SparkSession,
+    landing: str,
+    folder: str,
+    checkpoint: str,
+    trigger: Mapping[str, object] = EVERY_MINUTE,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """The landed JSON-lines file in which each field first appeared or changed
+    its type, written to ``<folder>/changes``.
+
+    What is known of each field is written to ``<folder>/known`` after a batch
+    and read by the next, so old files are never read again.  Both folders hold
+    one folder per batch, which a replayed batch overwrites.
+    """
+    lines = file_stream(spark, "text", landing, LINE_SCHEMA, max_files_per_trigger=max_files_per_trigger, options={"lineSep": "\n"})
+    lines = lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_modification_time").alias("modified_at"), "value")
+
+    def compare(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        known = spark.createDataFrame([], "field string, types int")
+        if batch_id:
+            known = spark.read.schema(known.schema).parquet(f"{folder}/known/batch_id={batch_id - 1}")
+        changes = materialize(schema_changes(file_types(batch), known))
+        changed = changes.where(~F.col("old_type").eqNullSafe(F.col("new_type"))).drop("types")
+        changed.write.mode("overwrite").parquet(f"{folder}/changes/batch_id={batch_id}")
+        together = known.union(changes.select("field", "types")).groupBy("field").agg(F.bit_or("types").alias("types"))
+        together.write.mode("overwrite").parquet(f"{folder}/known/batch_id={batch_id}")
+
+    return start_batches(lines, "schema_drift", compare, checkpoint, trigger)
+
+
 def stage_records_job(
     records: DataFrame, stage: str, checkpoint: str, trigger: Mapping[str, object] = ASAP
 ) -> StreamingQuery:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.functions.json import payload_text
 from tillstream.functions.money import scale_amount
 from tillstream.functions.text import split_words
-from tillstream.operators.compare import frames_equivalent, schema_equivalence, sort_all_columns, table_diff
+from tillstream.operators.compare import frames_equivalent, schema_equivalence, sort_all_columns, table_diff, table_diff_by_checksum
 from tillstream.operators.counting import explode_tokens, group_count
 from tillstream.operators.nested import derive_columns, drop_columns, explode_records, nested_field, project_columns
 from tillstream.operators.validation import quarantined_records
@@ -113,6 +113,12 @@ def diff_line_reports(spark: SparkSession, folder: str) -> DataFrame:
     return table_diff(read_table(spark, folder, "line_report_prev"), read_table(spark, folder, "line_report_curr"))
 
 
+def diff_line_reports_by_checksum(spark: SparkSession, folder: str) -> DataFrame:
+    """The same, comparing in full only the rows of ranges whose checksums
+    differ."""
+    return table_diff_by_checksum(read_table(spark, folder, "line_report_prev"), read_table(spark, folder, "line_report_curr"))
+
+
 def compare_line_report_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """Column-by-column schema comparison of the two report runs."""
     return schema_equivalence(read_table(spark, folder, "line_report_prev"), read_table(spark, folder, "line_report_curr"))
