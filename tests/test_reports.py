@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.compare import table_diff
 from tillstream.plans.invoices import flatten_invoices
-from tillstream.plans.reports import items_bought_together, nest_lines, wrong_totals
+from tillstream.plans.reports import BASKET_SHARES, basket_quantiles, basket_summaries, items_bought_together, nest_lines, wrong_totals
+from tillstream.plans import table_jobs
 from tillstream.schemas import INVOICE_SCHEMA
 
 
@@ -44,3 +45,33 @@ def test_nesting_reverses_flattening(spark, odd):
     nested = nest_lines(lines)
     assert table_diff(flatten_invoices(nested), lines).count() == 0
     assert nested.where(F.size("InvoiceLineItems") < 1).count() == 0
+
+
+def check_ranks(found, values):
+    """At most (q + 1%) of the values are smaller, at least (q - 1%) not greater."""
+    assert len(found) == len(values)
+    for row in found:
+        own = values[row.StoreID]
+        assert row.invoices == len(own) and row.p10 <= row.p50 <= row.p90 <= row.p99
+        for name, q in BASKET_SHARES.items():
+            assert row[name] in own
+            assert sum(v < row[name] for v in own) <= (q + 0.01) * len(own) and sum(v <= row[name] for v in own) >= (q - 0.01) * len(own)
+
+
+def test_quantiles_from_merged_summaries(spark):
+    rows = [("S1", float(i % 9001), i % 13) for i in range(40_000)] + [("S2", 5.0, 0), (None, 1.0, 1), (None, 2.0, 2), ("S3", None, 0), ("S3", float("nan"), 1)]
+    table = spark.createDataFrame(rows, "StoreID string, TotalAmount double, part int")
+    found = basket_quantiles(basket_summaries(table, ["StoreID", "part"])).collect()
+    values = {}
+    for store, total, _ in rows:
+        if total is not None and total == total:
+            values.setdefault(store, []).append(total)
+    check_ranks(found, values)
+    assert basket_quantiles(basket_summaries(table.limit(0))).count() == 0
+
+
+def test_quantiles_of_stored_invoices(spark, sf001):
+    values = {}
+    for row in spark.read.parquet(f"{sf001}/invoices.parquet").where("TotalAmount is not null").select("StoreID", "TotalAmount").collect():
+        values.setdefault(row.StoreID, []).append(row.TotalAmount)
+    check_ranks(table_jobs.basket_value_quantiles(spark, sf001).collect(), values)

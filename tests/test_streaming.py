@@ -8,7 +8,7 @@ from tests.helpers import bag
 from tillstream.operators.compare import table_diff
 from tillstream.plans import stream_jobs as jobs
 from tillstream.plans.invoices import flatten_invoice_records, notifications_of_records
-from tillstream.plans.words import word_count
+from tillstream.plans.words import audit_word_counts, word_count
 from tillstream.schemas import FLAT_LINE_SCHEMA, RECORD_SCHEMA, TYPED_LINE_SCHEMA
 from tillstream.sources.files import line_stream, parquet_stream
 from tillstream.streaming.queries import AVAILABLE_NOW, latest_changes, latest_snapshot, read_together, run_to_end, start, start_snapshots, start_together
@@ -45,6 +45,10 @@ def test_word_count_stream_survives_restart(spark, tmp_path):
     got = bag(latest_snapshot(spark, f"{root}/counts").collect())
     want = bag(word_count(spark.createDataFrame([(v,) for v in first + second], "value string")).collect())
     assert got == want
+    audit = audit_word_counts(spark, f"{root}/ck", latest_snapshot(spark, f"{root}/counts"))
+    assert bag(audit.select("word", "state_count").collect()) == bag(audit.select("word", "published_count").collect()) == want
+    lost = audit_word_counts(spark, f"{root}/ck", latest_snapshot(spark, f"{root}/counts").where("word != 'a'"))
+    assert [r.word for r in lost.where("published_count is null").collect()] == ["a"]
 
 
 def test_file_sink_exactly_once_across_restart_and_guard(spark, tmp_path):

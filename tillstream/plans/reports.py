@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,28 @@ def wrong_totals(invoices: DataFrame, tolerance: float = 0.005) -> DataFrame:
     ).where("total_wrong or count_wrong")
 
 
+# Keeps ranks within 0.3% of the exact ones, in some 10 kB a store.
+SKETCH_SIZE = 1000
+BASKET_SHARES = {"p10": 0.10, "p50": 0.50, "p90": 0.90, "p99": 0.99}
+
+
+def basket_summaries(invoices: DataFrame, by: Sequence[str] = ("StoreID",)) -> DataFrame:
+    """A summary of bounded size of the basket values (totals that are neither
+    null nor NaN) of each group.  Keep those of each day or batch and merge them
+    later; the invoices themselves are not needed again."""
+    baskets = invoices.where("TotalAmount is not null and not isnan(TotalAmount)")
+    return baskets.groupBy(*by).agg(F.count(F.lit(1)).alias("invoices"), F.kll_sketch_agg_double("TotalAmount", SKETCH_SIZE).alias("summary"))
+
+
+def basket_quantiles(summaries: DataFrame, by: Sequence[str] = ("StoreID",)) -> DataFrame:
+    """Number of invoices and typical basket values of each group, from any
+    number of ``basket_summaries``.  Each value is one of the group's own totals,
+    and its rank is within 1% of the exact one."""
+    merged = summaries.groupBy(*by).agg(F.sum("invoices").alias("invoices"), F.kll_merge_agg_double("summary").alias("summary"))
+    quantiles = [F.kll_sketch_get_quantile_double("summary", F.lit(share)).alias(name) for name, share in BASKET_SHARES.items()]
+    return merged.select(*by, "invoices", *quantiles)
+
+
 def items_bought_together(invoices: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Pairs of items that at least ``min_share`` of all invoices hold, and
     their lift: how many times more often than if they were bought

@@ -31,7 +31,7 @@ from tillstream.plans.invoices import (
     loyalty_points_of_records,
     notifications_of_records,
 )
-from tillstream.plans.reports import items_bought_together, nest_lines, wrong_totals
+from tillstream.plans.reports import basket_quantiles, basket_summaries, items_bought_together, nest_lines, wrong_totals
 from tillstream.plans.versions import SALES_SCHEMA, latest_versions, top_items_per_store
 from tillstream.plans.words import approx_distinct_words, heavy_hitter_words, word_count
 from tillstream.schemas import INVOICE_SCHEMA
@@ -197,6 +197,12 @@ def audit_invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
     return wrong_totals(read_table(spark, folder, "invoices"))
 
 
+def basket_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical basket values of each store, from summaries of each store's days."""
+    invoices = read_table(spark, folder, "invoices").selectExpr("StoreID", "TotalAmount", "CreatedTime div 86400000 AS day")
+    return basket_quantiles(basket_summaries(invoices, ["StoreID", "day"]))
+
+
 def find_items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of items on at least 0.1% of all stored invoices, with their lift."""
     return items_bought_together(read_table(spark, folder, "invoices"))

@@ -8,7 +8,7 @@ null line has none.  Case, punctuation and Unicode form are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import split_words
@@ -55,3 +55,13 @@ def heavy_hitter_words(lines: DataFrame, column: str = "value", share: float = 0
     """Words making up at least ``share`` of all words, with their counts,
     found with state bounded by ``2/share`` counters per task."""
     return heavy_hitters(lines, column, share=share, word_alias="word", count_alias="count_estimate")
+
+
+def audit_word_counts(spark: SparkSession, checkpoint: str, published: DataFrame) -> DataFrame:
+    """(word, state_count, published_count) for every word that the running word
+    count of ``checkpoint`` has stored or that its last complete table holds; a
+    count is null where the word is missing.  The stored state itself is read, so
+    the two differ if a restart lost, repeated or failed to publish something."""
+    state = spark.read.format("statestore").load(checkpoint)
+    stored = state.select(F.col("key.word").alias("word"), F.col("value")[state.schema["value"].dataType.names[0]].alias("state_count"))
+    return stored.join(published.select("word", F.col("count").alias("published_count")), "word", "full")
