@@ -18,21 +18,31 @@ def shard_counts(block_sizes: list[int], n_shards: int, seed: int) -> list[list[
     for size in block_sizes:
         row, left, places = [], size, int(free.sum())
         for places_here in free.tolist():
-            row.append(_hypergeometric(rng, places_here, places - places_here, left))
+            row.append(hypergeometric(rng, places_here, places - places_here, left))
             left, places = left - row[-1], places - places_here
         free -= row
         drawn.append(row)
     return drawn
 
 
-def _hypergeometric(rng: np.random.Generator, good: int, bad: int, sample: int) -> int:
-    if good + bad < 10**9:
-        return int(rng.hypergeometric(good, bad, sample))
-    # numpy draws from fewer than 10**9 places; beyond, the normal law with the same mean and variance stands in.
+def hypergeometric(rng: np.random.Generator, good: int, bad: int, sample: int) -> int:
+    """How many of ``sample`` places drawn from ``good + bad`` are good ones, for
+    any number of places.
+
+    The chances are built outward from the likeliest count by the ratio of
+    neighbouring ones.  Counts more than twelve standard deviations away are
+    left out; together they are less likely than a double can tell from zero.
+    """
     places = good + bad
-    share = good / places
-    spread = (sample * share * (1 - share) * (places - sample) / (places - 1)) ** 0.5
-    return min(good, sample, max(0, sample - bad, round(rng.normal(sample * share, spread))))
+    share = good / max(places, 1)
+    spread = (sample * share * (1 - share) * (places - sample) / max(places - 1, 1)) ** 0.5
+    likeliest, reach = (sample + 1) * (good + 1) // (places + 2), int(12 * spread) + 50
+    low, high = max(0, sample - bad, likeliest - reach), min(good, sample, likeliest + reach)
+    x = np.arange(low, high, dtype=np.float64)
+    steps = np.log((good - x) * (sample - x)) - np.log((x + 1) * (bad - sample + x + 1))
+    chance = np.concatenate(([0.0], np.cumsum(steps)))
+    total = np.cumsum(np.exp(chance - chance.max()))
+    return low + int(np.searchsorted(total, rng.random() * total[-1], "right"))
 
 
 def shuffle_into_shards(rows: DataFrame, key: str, n_shards: int, seed: int = 0, blocks: int | None = None) -> DataFrame:
