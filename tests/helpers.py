@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from datetime import datetime, timezone
 
 
 def norm(value):
@@ -9,6 +10,8 @@ def norm(value):
         return tuple(norm(v) for v in value)
     if isinstance(value, dict):
         return tuple(norm(v) for v in value.values())
+    if isinstance(value, datetime) and value.tzinfo:
+        return value.astimezone(timezone.utc).replace(tzinfo=None)
     if hasattr(value, "asDict"):
         return tuple(norm(v) for v in value)
     return value

@@ -18,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.schema_drift import file_types, schema_changes
 from tillstream.operators.validation import quarantined_records, usable_records
+from tillstream.plans.alarms import unanswered_notifications
+from tillstream.plans.archive import without_resends
 from tillstream.plans.invoices import (
     FLAT_DECODE_SCHEMA,
     LOYALTY_RATE,
@@ -126,6 +128,22 @@ def archive_records_job(
     return start(raw, "archive_records", parquet_files_sink(output, trigger), checkpoint)
 
 
+def archive_once_job(
+    records: DataFrame, output: str, checkpoint: str, trigger: Mapping[str, object] = EVERY_MINUTE, delay_hours: int = 24
+) -> StreamingQuery:
+    """The archive without resends: a payload that a producer sends again
+    within ``delay_hours`` is stored once."""
+    return start(without_resends(records, delay_hours), "archive_once", parquet_files_sink(output, trigger), checkpoint)
+
+
+def missing_lines_job(
+    notifications: DataFrame, lines: DataFrame, output: str, checkpoint: str, trigger: Mapping[str, object] = EVERY_MINUTE, delay_minutes: int = 60
+) -> StreamingQuery:
+    """Notifications that no invoice line followed in time, as Parquet files."""
+    missing = unanswered_notifications(notifications, lines, delay_minutes)
+    return start(missing, "missing_lines", parquet_files_sink(output, trigger), checkpoint)
+
+
 def invoice_branches(
     notify_sink: Sink, flat_sink: Sink, carry: tuple[str, ...] = ()
 ) -> dict[str, tuple]:

@@ -582,3 +582,19 @@ SELECT StoreID, CreatedTime // 3600000 * 3600000 AS hour_start, count(*) AS invo
 FROM timely
 GROUP BY ALL
 """
+
+# The deliveries of each payload in order, of which each is kept that comes over a day after the last one kept.
+ARCHIVE_WITHOUT_RESENDS_SQL = """
+WITH deliveries AS (
+    SELECT topic, value, list({'t': "timestamp", 'p': "partition", 'o': "offset"} ORDER BY "timestamp", "partition", "offset") AS sent
+    FROM invoice_messages WHERE octet_length(value) > 0 GROUP BY topic, value
+),
+stored AS (
+    SELECT topic, unnest(list_reduce(list_transform(sent, lambda d: [d]),
+        lambda kept, d: CASE WHEN d[1].t > kept[-1].t + INTERVAL 24 HOUR THEN list_concat(kept, d) ELSE kept END)) AS d
+    FROM deliveries
+)
+SELECT m.* FROM invoice_messages m
+WHERE coalesce(octet_length(value), 0) = 0
+   OR (topic, "partition", "offset") IN (SELECT (topic, d.p, d.o) FROM stored)
+"""

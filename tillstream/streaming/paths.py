@@ -34,3 +34,12 @@ def create(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
         fs.create(hpath).close()
+
+
+def file_sizes(spark: SparkSession, files: list[str]) -> dict[str, int]:
+    """Bytes of each of ``files``, with one listing per folder."""
+    sizes: dict[str, int] = {}
+    for folder in {f.rsplit("/", 1)[0] for f in files}:
+        fs, hpath = _fs_and_path(spark, folder)
+        sizes |= {f"{folder}/{s.getPath().getName()}": s.getLen() for s in fs.listStatus(hpath)}
+    return {f: sizes[f] for f in files}
