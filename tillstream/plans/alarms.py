@@ -18,11 +18,13 @@ def unanswered_notifications(notifications: DataFrame, lines: DataFrame, delay_m
     lines.  Rows without a topic only move the time on: send them where a stream
     ends or falls silent, so that the last notifications are judged.
     """
-    # Those without a number wait under keys of their own instead of in one large group.
+    # Rows without a number get keys of their own instead of one large group.
     itself = F.concat_ws(":", F.lit("record"), "topic", "partition", "offset")
+    at = F.concat(F.lit("line:"), F.col("arrived_at").cast("string"))
     number = F.concat(F.lit("invoice:"), "InvoiceNumber")
     waiting = notifications.withWatermark("notified_at", lateness).withColumn("answer", F.coalesce(number, itself))
-    arrived = lines.withWatermark("arrived_at", lateness).select(number.alias("line"), "arrived_at")
+    arrived = lines.withWatermark("arrived_at", lateness).select(F.coalesce(number, at).alias("line"), "arrived_at")
     in_time = F.col("arrived_at").between(F.col("notified_at"), F.col("notified_at") + F.expr(f"interval {int(delay_minutes)} minutes"))
     joined = waiting.join(arrived, (F.col("answer") == F.col("line")) & in_time, "left")
-    return joined.where("line is null and topic is not null").select("topic", "partition", "offset", "InvoiceNumber", "notified_at")
+    # A filter on the topic alone would run before the watermark, which then wouldn't see the rows that move the time on.
+    return joined.where("line is null and (topic is not null or notified_at is null)").select("topic", "partition", "offset", "InvoiceNumber", "notified_at")
