@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,10 @@ from tillstream.session import materialize
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 BLANKS = b" \t\n\r\x0b\x0c"
-BUCKETS = 1 << 16
+BUCKETS = 1 << 10
 SLOTS = 4
 SHARD_KEYS = int(0.7 * BUCKETS * SLOTS)
-BROADCAST_BYTES = 64 << 20
+COPIES = 16
 
 
 def line_keys(text: bytes) -> list[bytes]:
@@ -133,10 +134,11 @@ class LineIndex:
         both = self.counts.withColumn("old", F.col("n_docs")).unionByName(change.withColumn("old", F.lit(0).cast("long")))
         merged = materialize(both.groupBy("key").agg(F.sum("n_docs").alias("n_docs"), F.sum("old").alias("old")).where("n_docs > 0 or old > 0"))
         was, now = F.col("old") >= self.min_docs, F.col("n_docs") >= self.min_docs
-        shards = max(1, -(-merged.where(now).count() // SHARD_KEYS))
+        shards = -(-merged.where(now).count() // SHARD_KEYS)
         index = replace(self, counts=merged.where("n_docs > 0").select("key", "n_docs"))
         if shards > self.shards:
-            # The filters are full: fill new ones from the exact counts.
+            # The filters are full: fill new ones from the exact counts, with room for as many lines again.
+            shards *= 2
             crossed, filters = merged.where(now).select("key", F.lit(True).alias("enters")), self.filters.limit(0)
         else:
             shards, crossed, filters = self.shards, merged.where(was != now).select("key", now.alias("enters")), self.filters
@@ -177,6 +179,44 @@ def document_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(F.col(text).cast("string").alias("text")).mapInArrow(keys, "key binary").groupBy("key").agg(F.count("*").alias("n_docs"))
 
 
+def _suspects(docs: DataFrame, index: LineIndex) -> DataFrame:
+    """(id, key) for the lines of ``docs`` (id, text) that the filter of their
+    shard holds: every common line and perhaps a few others.
+
+    The lines travel to the filters, whose number grows with the common lines.
+    Each filter has ``COPIES`` copies, so that a line of very many documents is
+    looked up in several tasks.
+    """
+    shards = index.shards
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some, data, offsets in slices(batches):
+            raw, ends = data.tobytes(), offsets.tolist()
+            keys = [[key for key in set(line_keys(raw[a:b])) if key] for a, b in zip(ends[:-1], ends[1:])]
+            row, flat = np.repeat(np.arange(len(keys)), [len(k) for k in keys]), [key for some_keys in keys for key in some_keys]
+            yield pa.RecordBatch.from_arrays([some.column("id").take(pa.array(row)), pa.array(flat, pa.binary()), pa.array(shard_of(_pairs(flat), shards))], ["id", "key", "shard"])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, last = None, (-1, -1)
+        for batch in batches:
+            shard, copy = batch.column("shard").to_numpy(), batch.column("copy").to_numpy()
+            held, new = np.zeros(len(batch), bool), (np.diff(shard, prepend=-1) != 0) | (np.diff(copy, prepend=-1) != 0)
+            for a, b in pairwise([*np.flatnonzero(new).tolist(), len(batch)]):
+                if last != (shard[a], copy[a]):
+                    found, last = None, (shard[a], copy[a])
+                if (data := batch.column("filter")[a].as_py()) is not None:
+                    found, a = CuckooFilter(data), a + 1
+                if found and a < b:
+                    held[a:b] = found.holds(_pairs(batch.column("key").slice(a, b - a).to_pylist()))
+            yield batch.select(["id", "key"]).filter(pa.array(held))
+
+    kind = docs.schema["id"].dataType.simpleString()
+    lines = docs.mapInArrow(keys, f"id {kind}, key binary, shard long").withColumn("copy", F.pmod(F.xxhash64("id"), F.lit(COPIES)).cast("int"))
+    filters = index.filters.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
+    together = lines.unionByName(filters, allowMissingColumns=True).repartition("shard", "copy")
+    return together.sortWithinPartitions("shard", "copy", F.col("filter").isNull()).mapInArrow(look_up, f"id {kind}, key binary")
+
+
 def remove_common_lines(docs: DataFrame, index: LineIndex, doc_id: str = "doc_id", text: str = "text", keep_first: bool = False) -> DataFrame:
     """Drop, in every document, all lines that the index counts in ``min_docs``
     documents or more; the other lines stay as they are.
@@ -190,39 +230,18 @@ def remove_common_lines(docs: DataFrame, index: LineIndex, doc_id: str = "doc_id
     that holds it, so no line is lost from the whole.  Rows that share an id
     are one document here, and those without one come last.
 
-    Filters that take up to ``BROADCAST_BYTES`` together go to every task and
-    tell at once which lines can't be common; above that size all lines take
-    the exact check, a join with the counts.
+    The filters tell which lines can't be common; only the others take the
+    exact check, a join with the counts.
     """
-    spark, shards = docs.sparkSession, index.shards
-    size = index.filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0
-    filters = spark.sparkContext.broadcast({r["shard"]: r["filter"] for r in index.filters.collect()} if size <= BROADCAST_BYTES else None)
-
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     rows = docs.select(F.coalesce(F.xxhash64(doc_id), F.lit(0)).alias("id"), F.col(text).cast("string").alias("text"), F.struct(*[c for c in names if c != text], F.lit(0).alias("_")).alias("rest"))
 
-    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = {shard: CuckooFilter(data) for shard, data in filters.value.items()} if filters.value is not None else None
-        for some, data, offsets in slices(batches):
-            raw, ends = data.tobytes(), offsets.tolist()
-            keys = [[key for key in set(line_keys(raw[a:b])) if key] for a, b in zip(ends[:-1], ends[1:])]
-            row, flat = np.repeat(np.arange(len(keys)), [len(k) for k in keys]), [key for some_keys in keys for key in some_keys]
-            if held is not None:
-                pairs = _pairs(flat)
-                shard, common = shard_of(pairs, shards), np.zeros(len(flat), bool)
-                for number, found in held.items():
-                    at = np.flatnonzero(shard == number)
-                    common[at] = found.holds(pairs[at])
-                at = np.flatnonzero(common)
-                row, flat = row[at], [flat[i] for i in at.tolist()]
-            yield pa.RecordBatch.from_arrays([some.column("id").take(pa.array(row)), pa.array(flat, pa.binary())], ["id", "key"])
-
     common = index.counts.where(F.col("n_docs") >= index.min_docs).select("key")
     if keep_first:
         named = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
-        first = named.mapInArrow(suspects, f"id {named.schema['id'].dataType.simpleString()}, key binary").groupBy("key").agg(F.min("id").alias("first"))
+        first = _suspects(named, index).groupBy("key").agg(F.min("id").alias("first"))
         common = materialize(common.join(first, "key").select("key", F.coalesce(F.xxhash64("first"), F.lit(0)).alias("first")))
-    held = rows.select("id", "text").mapInArrow(suspects, "id long, key binary").join(common, "key")
+    held = _suspects(rows.select("id", "text"), index).join(common, "key")
     drops = (held.where("id != first") if keep_first else held).groupBy("id").agg(F.collect_set("key").alias("keys"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
