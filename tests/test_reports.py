@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.compare import table_diff
 from tillstream.plans.invoices import flatten_invoices
-from tillstream.plans.reports import BASKET_SHARES, basket_quantiles, basket_summaries, items_bought_together, nest_lines, wrong_totals
+from tillstream.plans.reports import BASKET_SHARES, basket_quantiles, basket_summaries, copied_files, items_bought_together, nest_lines, wrong_totals
 from tillstream.plans import table_jobs
 from tillstream.schemas import INVOICE_SCHEMA
 
@@ -75,3 +75,12 @@ def test_quantiles_of_stored_invoices(spark, sf001):
     for row in spark.read.parquet(f"{sf001}/invoices.parquet").where("TotalAmount is not null").select("StoreID", "TotalAmount").collect():
         values.setdefault(row.StoreID, []).append(row.TotalAmount)
     check_ranks(table_jobs.basket_value_quantiles(spark, sf001).collect(), values)
+
+
+def test_a_copied_file_names_the_first_of_its_kind(spark):
+    contents = {"b": (2, "x", "y"), "a": (2, "x", "y"), "old": (1, "x", "y"), "turned": (0, "y", "x"), "longer": (3, "x", "y", ""), "cr": (3, "x", "y\r")}
+    rows = [(name, n, day, line) for name, (day, *lines) in contents.items() for n, line in enumerate(lines)]
+    found = copied_files(spark.createDataFrame(rows, "file_name string, line_number int, modified_at int, value string"))
+    assert {r.file_name: (r.lines, r.copy_of) for r in found.collect()} == {
+        "b": (2, "old"), "a": (2, "old"), "old": (2, None), "turned": (2, None), "longer": (3, None), "cr": (2, None),
+    }

@@ -18,6 +18,7 @@ from tillstream.schemas import INVOICE_SCHEMA
         ("invoices_per_store", "INVOICES_PER_STORE_SQL"),
         ("audit_invoice_totals", "INVOICE_TOTAL_AUDIT_SQL"),
         ("find_items_bought_together", "ITEMS_BOUGHT_TOGETHER_SQL"),
+        ("find_copied_invoice_files", "COPIED_INVOICE_FILES_SQL"),
         ("nest_line_report", "NESTED_LINE_REPORT_SQL"),
         ("best_sellers_per_store", "BEST_SELLERS_PER_STORE_SQL"),
     ],

@@ -87,3 +87,20 @@ def nest_lines(lines: DataFrame) -> DataFrame:
     items = F.sort_array(F.collect_list(F.struct(*FLAT_ITEM_FIELDS)))
     grouped = lines.groupBy(*FLAT_HEADER_FIELDS, *FLAT_ADDRESS_FIELDS).agg(items.alias("InvoiceLineItems"))
     return grouped.select(*FLAT_HEADER_FIELDS, address.alias("DeliveryAddress"), "InvoiceLineItems")
+
+
+def copied_files(lines: DataFrame) -> DataFrame:
+    """Each file with its number of lines and, where an earlier file has exactly
+    the same lines, the name of the earliest such file as ``copy_of``.
+
+    ``lines``: file_name, line_number, modified_at, value.  A file is as old as
+    its oldest line; of equally old ones the smaller name is first.  Contents are
+    compared by 120 bits of their lines' SHA-256 hashes, summed per file, so no
+    file has to fit into one task.
+    """
+    line = F.sha2(F.to_json(F.struct("line_number", "value")), 256)
+    sums = [F.sum(F.conv(F.substring(line, at, 15), 16, 10).cast("decimal(20,0)")).alias(name) for at, name in ((1, "left_sum"), (16, "right_sum"))]
+    files = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"), F.min("modified_at").alias("landed"), *sums)
+    content = ["lines", "left_sum", "right_sum"]
+    first = files.groupBy(*content).agg(F.min(F.struct("landed", "file_name")).alias("first"))
+    return files.join(first, content).select("file_name", "lines", F.nullif(F.col("first.file_name"), F.col("file_name")).alias("copy_of"))

@@ -31,7 +31,7 @@ from tillstream.plans.invoices import (
     loyalty_points_of_records,
     notifications_of_records,
 )
-from tillstream.plans.reports import basket_quantiles, basket_summaries, items_bought_together, nest_lines, wrong_totals
+from tillstream.plans.reports import basket_quantiles, basket_summaries, copied_files, items_bought_together, nest_lines, wrong_totals
 from tillstream.plans.versions import SALES_SCHEMA, latest_versions, top_items_per_store
 from tillstream.plans.words import approx_distinct_words, heavy_hitter_words, word_count
 from tillstream.schemas import INVOICE_SCHEMA
@@ -208,6 +208,11 @@ def find_items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return items_bought_together(read_table(spark, folder, "invoices"))
 
 
+def find_copied_invoice_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed invoice files, with the earlier file that each one repeats."""
+    return copied_files(read_table(spark, folder, "invoice_files"))
+
+
 def nest_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """The earlier report run as nested invoices."""
     return nest_lines(read_table(spark, folder, "line_report_prev"))
@@ -598,3 +603,12 @@ SELECT m.* FROM invoice_messages m
 WHERE coalesce(octet_length(value), 0) = 0
    OR (topic, "partition", "offset") IN (SELECT (topic, d.p, d.o) FROM stored)
 """
+
+COPIED_INVOICE_FILES_SQL = """
+WITH files AS (
+    SELECT file_name, count(*) AS lines, min(modified_at) AS landed, list({'n': line_number, 'v': value} ORDER BY line_number) AS content
+    FROM invoice_files GROUP BY file_name
+)
+SELECT file_name, lines, nullif(first_value(file_name) OVER (PARTITION BY content ORDER BY landed, file_name), file_name) AS copy_of
+FROM files
+"""
