@@ -67,6 +67,20 @@ def test_broken_markup_takes_time_in_proportion():
         assert time.perf_counter() - start < 10, page[:10]
 
 
+def test_no_nearest_vector_is_missed_where_one_is_much_longer():
+    # With 15 components the projections stretch what all these vectors have in common.
+    rng = np.random.default_rng(0)
+    uneven, small = rng.standard_normal((2000, 15)), rng.integers(-1, 2, (2000, 15)).astype(float)
+    uneven[0] *= 50
+    for vectors in (uneven, small):  # small whole numbers give many equal products
+        queries, longest = vectors[20::20], np.sqrt((vectors**2).sum(1).max())
+        products = queries @ vectors.T
+        nearest = np.lexsort((np.broadcast_to(np.arange(2000), products.shape), -products), axis=1)[:, :21]
+        rows, best = near_neighbours.search_block(queries, vectors, 21, longest, 0.97)
+        assert np.array_equal(np.sort(rows), np.sort(nearest))
+        assert np.allclose(best, np.take_along_axis(products, nearest, 1))
+
+
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_neighbours, "BLOCK_ROWS", 700)
     rng = np.random.default_rng(2)
