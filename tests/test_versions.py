@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import duck_views
 from tests.helpers import bag
-from tillstream.plans import stream_jobs, table_jobs, versions
+from tillstream.plans import ledger, stream_jobs, table_jobs, versions
 from tillstream.plans.ledger import ENTRY_SCHEMA, new_versions
 from tillstream.schemas import RECORD_SCHEMA
 from tillstream.sources.files import parquet_stream
@@ -123,3 +123,17 @@ def test_ledger_matches_sql(spark, request, folder, tmp_path):
     run_to_end(stream_jobs.loyalty_ledger_job(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint", AVAILABLE_NOW))
     found, rel = spark.read.parquet(f"{tmp_path}/out"), duck_views(path).sql(table_jobs.LOYALTY_LEDGER_SQL)
     assert rel.columns == found.columns and bag(found.collect()) == bag(rel.fetchall())
+
+
+def test_one_call_serves_many_invoices(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "SHARES", 1)
+    rows = [record(i, 1, f"N{i % 50}", i // 50, card=f"c{i % 7}", total=float(i)) for i in range(150)]
+    for part in (rows[:60], rows[60:] + rows[:60]):
+        spark.createDataFrame(part, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = parquet_stream(spark, f"{tmp_path}/in", RECORD_SCHEMA)
+        query = run_to_end(stream_jobs.loyalty_ledger_job(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint", AVAILABLE_NOW))
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    posted = {(r.offset, r.entry): (r.InvoiceNumber, r.CustomerCardNo, round(r.points, 9)) for r in spark.read.parquet(f"{tmp_path}/out").collect()}
+    earned = {(i, "earned"): (f"N{i % 50}", f"c{i % 7}", round(i * 0.2, 9)) for i in range(150)}
+    taken = {(i, "taken_back"): (f"N{i % 50}", f"c{(i - 50) % 7}", round((50 - i) * 0.2, 9)) for i in range(50, 150)}
+    assert posted == earned | taken
