@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.conftest import duck_views
 from tests.helpers import bag
-from tillstream.plans import stream_jobs, table_jobs
+from tillstream.plans import archive, stream_jobs, table_jobs
 from tillstream.plans.archive import first_deliveries
 from tillstream.schemas import RECORD_SCHEMA
 from tillstream.sources.files import parquet_stream
@@ -91,6 +91,17 @@ def test_archive_skips_resends_across_a_restart(spark, tmp_path):
     assert bag(stored.collect()) == bag(r for rows in parts for r in rows if r[4] not in (1, 6, 12))
 
 
+def test_one_call_serves_many_payloads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "SHARES", 1)
+    rows = [(None, b"%d" % (i % 60), "t", i % 3, i, at(i / 60), 0) for i in range(120)]
+    for part in (rows[:40], rows[40:]):
+        spark.createDataFrame(part, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = parquet_stream(spark, f"{tmp_path}/in", RECORD_SCHEMA)
+        query = run_to_end(stream_jobs.archive_once_job(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint", AVAILABLE_NOW))
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    assert bag(spark.read.parquet(f"{tmp_path}/out").collect()) == bag(r[:5] + (at(r[4] / 60), 0) for r in rows[:60])
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_archive_matches_sql(spark, request, folder, tmp_path):
     path = request.getfixturevalue(folder)
