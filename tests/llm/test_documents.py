@@ -220,6 +220,16 @@ def test_quality_ranks_held_out_texts(spark, data_root):
     assert right.agg(F.avg("right")).first()[0] > 0.95
 
 
+def test_quality_learns_from_every_label(spark):
+    # Made up for this test: junk texts, all among the ids of largest hash.
+    ids = [r.id for r in spark.range(20_200).orderBy(F.xxhash64("id")).collect()]
+    texts = [(i, prose(12, at % 90) if at < 20_050 else f"## {at} ## %% {at} #####") for at, i in enumerate(ids)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    model = quality.train(docs, docs.select("doc_id", (~F.col("text").startswith("#")).cast("int").alias("quality")))
+    rejected = quality.score_documents(docs, model).where(F.col("score") < quality.ACCEPTED)
+    assert {r.doc_id for r in rejected.collect()} == set(ids[20_050:])
+
+
 def test_quality_of_odd_texts_and_without_labels(spark, docs, empty):
     none = spark.createDataFrame([], "doc_id long, quality int")
     model = quality.train(docs, none)
