@@ -261,8 +261,7 @@ def test_short_benchmark_items_at_every_place(spark):
     assert {(d, i) for d, i in want if i == 14} <= {(r.doc_id, r.item_id) for r in found}
 
 
-def test_reworded_items_are_found_when_the_latent_space_is_fitted_on_a_sample(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "SAMPLED_DOCS", 60)
+def test_reworded_items_are_found_when_the_latent_space_is_fitted_on_a_sample(spark):
     items = [prose(50, 4000 + i).split() for i in range(100)]
     rng = np.random.default_rng(4)
     texts = [" ".join(f"other{at}" if rng.random() < 0.2 else w for at, w in enumerate(item)) for item in items]
@@ -270,3 +269,35 @@ def test_reworded_items_are_found_when_the_latent_space_is_fitted_on_a_sample(sp
     found = decontamination.find_leaks(docs, spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")).collect()
     pairs = {(r.doc_id, r.item_id) for r in found}
     assert all(a == b for a, b in pairs) and len(pairs) >= 0.9 * len(items)
+
+
+def test_latent_space_of_leaks_is_fitted_on_every_text(spark):
+    texts = [f"a{i} b{i} " * 4 for i in range(4_100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    fitted = []
+    whole = decontamination.latent_basis
+
+    def seen(texts, *rest):
+        fitted.append(texts.distinct().count())
+        return whole(texts, *rest)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(decontamination, "latent_basis", seen)
+        decontamination.find_leaks(docs, docs.limit(3).withColumnRenamed("doc_id", "item_id")).collect()
+    assert fitted == [len(texts)]
+
+
+def test_latent_space_of_leaks_spans_the_leading_directions(spark):
+    texts = [prose(16 + i % 30, 7000 + i) for i in range(200)]
+    data = "".join(texts).encode()
+    words, first = decontamination.plain_words(np.frombuffer(data, np.uint8), np.concatenate(([0], np.cumsum([len(t) for t in texts]))))
+    terms = np.unique(decontamination.feature_of(words))[::2]
+    column = np.full(1 << decontamination.FEATURE_BITS, -1)
+    column[terms] = np.arange(len(terms))
+    weight = np.linspace(1, 2, len(column)).astype(np.float32)
+    starts, _ = decontamination.passage_starts(first)
+    passages = decontamination.project(words, starts, weight, column, np.eye(len(terms), dtype=np.float32))
+    basis = decontamination.latent_basis(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3), weight, column, len(terms))
+    assert np.allclose(passages @ basis @ basis.T, passages, atol=0.01)
+    squares = np.sort(((passages @ basis) ** 2).sum(axis=0))[::-1]
+    assert np.allclose(squares, np.linalg.svd(passages)[1][: len(squares)] ** 2, rtol=1e-3, atol=0.01)
